@@ -1,0 +1,59 @@
+"""Approximate most-frequent items with bounded memory (Misra-Gries summaries).
+
+Each task counts the items of its partition and keeps only a summary of at most
+``capacity`` counters: all counts are lowered by the ``capacity + 1``-th largest
+count and non-positive counters dropped.  Summaries of different tasks are then
+added up by an ordinary grouped aggregate.
+
+Guarantees, with ``N`` items in total and summaries of ``capacity`` counters:
+every estimate is at most the true count and at least the true count minus
+``N / (capacity + 1)``; hence every item whose true count exceeds that bound
+appears in the merged summary.
+
+The per-task work runs in Arrow batches (``mapInPandas``); the shuffle carries
+at most ``capacity`` rows per task instead of one row per distinct item.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, n long"
+
+
+def _summarize(capacity: int):
+    def summarize(batches):
+        import pandas as pd
+
+        counts = None
+        for pdf in batches:
+            vc = pdf["item"].value_counts(sort=False)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > 4 * capacity:
+                counts = _shrink(counts, capacity)
+        if counts is None or len(counts) == 0:
+            return
+        counts = _shrink(counts, capacity)
+        yield pd.DataFrame({"item": counts.index.astype(str), "n": counts.values.astype("int64")})
+
+    return summarize
+
+
+def _shrink(counts, capacity: int):
+    """Misra-Gries reduction: subtract the (capacity+1)-th largest count."""
+    if len(counts) <= capacity:
+        return counts
+    top = counts.nlargest(capacity + 1)
+    cut = top.iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def heavy_hitters(items: DataFrame, item_col: str, capacity: int = 2000) -> DataFrame:
+    """``(item, n)`` estimates for the frequent values of ``item_col``; each
+    estimate undercounts by at most ``N / (capacity + 1)``."""
+    summaries = (items.select(F.col(item_col).cast("string").alias("item"))
+                      .where(F.col("item").isNotNull())
+                      .mapInPandas(_summarize(capacity), SUMMARY_SCHEMA))
+    return summaries.groupBy("item").agg(F.sum("n").alias("n"))
