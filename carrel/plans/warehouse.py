@@ -23,6 +23,7 @@ from carrel.functions.labels import (current_countries, month_labels, present, s
                                      trim_label, zone_labels)
 from carrel.operators.relational import (Count, Sum, dimension_rollup, having_nonzero,
                                          sort_by_measure)
+from carrel.operators.star import star_join
 from carrel.sources.tables import load_table
 
 MONEY_TOTAL = "decimal(28,2)"
@@ -217,6 +218,27 @@ def calendar_inconsistent_days(calendar: DataFrame) -> DataFrame:
     return out.where(differs)
 
 
+# --------------------------------------------------------------------------- star join
+
+DEFAULT_SHARES = {"id_service": 5, "id_localisation": 3}
+
+
+def billing_star_join(billing: DataFrame, services: DataFrame, zones: DataFrame, calendar: DataFrame,
+                      shares: dict[str, int] | None = None, spread: int = 1) -> DataFrame:
+    """Billing rows joined to their service label, zone label and calendar day.
+
+    Repeated billing rows stay repeated; rows whose ids match no labelled
+    dimension row, and null ids, drop out.  ``shares`` spreads the service and
+    zone joins over a grid of cells (see ``carrel.operators.star``); it changes
+    where the work runs, never the rows."""
+    facts = billing.select("id_utilisateur", "id_service", "id_localisation", "id_date", "total_brut")
+    days = calendar.select("id_date", "date_complete").dropDuplicates(["id_date"])
+    out = star_join(facts, [(service_labels(services), "id_service"), (zone_labels(zones), "id_localisation"),
+                            (days, "id_date")], shares=shares, spread=spread)
+    return out.select("id_utilisateur", "id_service", "id_localisation", "id_date", "total_brut",
+                      "nom_service", "nom_az", "date_complete")
+
+
 # --------------------------------------------------------------------------- entry points
 
 def _t(spark, folder, *names):
@@ -280,6 +302,19 @@ def query_calendar_inconsistent_days(spark: SparkSession, folder: str) -> DataFr
     return calendar_inconsistent_days(load_table(spark, folder, "calendar"))
 
 
+def query_billing_star_join(spark: SparkSession, folder: str, shares: dict[str, int] | None = None) -> DataFrame:
+    """The star join on the default 5 x 3 grid, spread so that the grid has at
+    least as many cells as the session's shuffle partitions."""
+    shares = dict(DEFAULT_SHARES if shares is None else shares)
+    cells = 1
+    for v in shares.values():
+        cells *= v
+    target = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = max(1, -(-target // cells))
+    return billing_star_join(*_t(spark, folder, "billing", "services", "zones", "calendar"),
+                             shares=shares, spread=spread)
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 _SERVICE_LABELS = """
@@ -438,3 +473,16 @@ WHERE annee IS DISTINCT FROM year(date_complete)
    OR trimestre IS DISTINCT FROM quarter(date_complete)
    OR numero_mois IS DISTINCT FROM month(date_complete)
 """
+
+BILLING_STAR_JOIN_SQL = f"""
+WITH {_SERVICE_LABELS},
+zone_labels AS (
+  SELECT id_localisation, max(rtrim(nom_az)) AS nom_az FROM zones
+  WHERE id_localisation IS NOT NULL AND rtrim(nom_az) <> '' GROUP BY id_localisation)
+SELECT b.id_utilisateur, b.id_service, b.id_localisation, b.id_date, b.total_brut,
+       s.nom_service, z.nom_az, c.date_complete
+FROM billing b
+JOIN service_labels s ON b.id_service = s.id_service
+JOIN zone_labels z ON b.id_localisation = z.id_localisation
+JOIN calendar c ON b.id_date = c.id_date
+"""

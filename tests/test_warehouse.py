@@ -76,3 +76,32 @@ def test_plans_prune_columns_and_avoid_python(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
     assert "ReadSchema: struct<id_service:bigint,total_brut:decimal(18,2)>" in plan
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_star_join_grid_equals_plain_join_and_sql(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    tables = [W.load_table(spark, folder, n) for n in ("billing", "services", "zones", "calendar")]
+    grid = W.query_billing_star_join(spark, folder)
+    assert_same(grid, folder, W.BILLING_STAR_JOIN_SQL)
+    plain = sorted(map(tuple, W.billing_star_join(*tables).collect()), key=str)
+    assert sorted(map(tuple, grid.collect()), key=str) == plain
+    other = W.billing_star_join(*tables, shares={"id_service": 2, "id_localisation": 7}, spread=3)
+    assert sorted(map(tuple, other.collect()), key=str) == plain
+
+
+def test_sql_views_run_the_reports(spark, sf001):
+    from carrel.plans import views as V
+    out = V.query_warehouse_sql_views(spark, sf001)
+    got = {(r.report, r.label): r.value for r in out.collect()}
+    service = {r.nom_service: r.revenue for r in W.query_revenue_by_service(spark, sf001).collect()}
+    for label, value in service.items():
+        assert got[("revenue_by_service", label)] == value
+    users = {r.nom_service: r.n_users for r in W.query_users_by_service(spark, sf001).collect()}
+    for label, value in users.items():
+        assert got[("users_by_service", label)] == value
+    zones = {r.nom_az: r.cost for r in W.query_cost_by_zone(spark, sf001).collect()}
+    for label, value in zones.items():
+        assert got[("cost_by_zone", label)] == value
+    for name in ("vue_utilisateurs_dynamique", "vue_localisation", "facturation", "actifs"):
+        assert spark.catalog.tableExists(name)
