@@ -127,10 +127,10 @@ def top_zones(trips: DataFrame, k: int = 10) -> DataFrame:
 def passenger_share(trips: DataFrame) -> DataFrame:
     """Share of trips per passenger count (null is its own group).
 
-    The total is a scalar subquery computed once; the per-count rows are never
-    gathered into a single partition."""
+    The total is a scalar subquery over the grouped counts (Spark reuses their
+    shuffle), so the per-count rows are never gathered into one partition."""
     counts = trips.groupBy("passenger_count").agg(F.count(F.lit(1)).cast("bigint").alias("n_trips"))
-    total = trips.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n_trips")).scalar()
     out = counts.select("passenger_count", "n_trips",
                         (F.col("n_trips").cast("double") / total.cast("double")).alias("share"))
     return out.withColumn("is_majority", F.col("share") > 0.5)
