@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from carrel.session import join_path, new_run_id
 
+#: How tab-separated outputs write a null, so that it differs from an empty string.
+NULL_MARK = "\\N"
+
 
 def new_run_folder(root: str, job: str) -> str:
     """A fresh folder name for one run of ``job`` under ``root``."""
@@ -20,12 +23,15 @@ def new_run_folder(root: str, job: str) -> str:
 
 
 def write_tsv(df: DataFrame, path: str, single_file: bool = False, header: bool = True) -> str:
-    """Write tab-separated text.  With ``single_file`` the rows are delivered
+    """Write tab-separated text with a header line; text keeps its spaces, an
+    empty string is written as ``""`` and a null as ``\\N``.  With ``single_file`` the rows are delivered
     as one file in the DataFrame's order: the sorted partitions are concatenated
     by one task without a new shuffle."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists")
         .option("sep", "\t").option("header", header)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_MARK)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path))
     return path
@@ -37,6 +43,8 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str, header: b
     dropped (or kept as nulls with ``drop_malformed=False``)."""
     return (spark.read.schema(schema)
                  .option("sep", "\t").option("header", header)
+                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                 .option("nullValue", NULL_MARK)
                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
                  .option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE")
                  .csv(path))
