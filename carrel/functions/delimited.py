@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-#: A comma followed by an even number of double quotes up to the end of the line
-#: lies outside any quoted field.
-CSV_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-#: A field that is either fully quoted (inner quotes doubled) or has no quote at all.
-CSV_FIELD = r'^("([^"]|"")*"|[^"]*)$'
+#: A fully quoted CSV field (inner quotes doubled), written without alternation
+#: so that long fields cannot exhaust the regex engine's stack.
+CSV_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+#: Options for Spark's CSV parser: double-quote quoting, a doubled quote is one
+#: quote, text kept exactly as written.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
 
 def _col(c: str | Column) -> Column:
@@ -52,30 +54,44 @@ def decimal_comma_amount(int_part: str | Column, frac_part: str | Column,
     """An amount written with a decimal comma and therefore split into two
     fields: ``int_part`` (digits, possibly empty, possibly a leading '-') and
     ``frac_part`` (digits).  ``,79`` is 0.79 and ``-,83`` is -0.83.  Null when
-    either part is not digits or the fraction is longer than ``scale``."""
-    i, f = _col(int_part), _col(frac_part)
-    valid = i.rlike(r"^-?[0-9]*$") & f.rlike(r"^[0-9]+$") & (F.length(f) <= scale)
-    negative = i.startswith("-")
-    digits = F.regexp_replace(i, "^-", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    text = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), digits, F.lit("."), f)
-    return F.when(valid, text.try_cast(f"decimal({precision},{scale})"))
+    either part is not digits or the fraction is longer than ``scale``.
 
+    The two parts are glued with a point and checked by one pattern; the
+    decimal cast reads an empty integer part as zero."""
+    text = F.concat(_col(int_part), F.lit("."), _col(frac_part))
+    shape = r"^-?[0-9]*\.[0-9]{1,%d}$" % scale
+    return F.when(text.rlike(shape), text.try_cast(f"decimal({precision},{scale})"))
 
-def split_quoted_csv(line: str | Column) -> Column:
-    """Raw fields of a quoted CSV line (quotes still in place)."""
-    return F.split(_col(line), CSV_SEPARATOR, -1)
 
+def csv_unquoted_text(line: str | Column) -> Column:
+    """The line with every quoted field removed: what remains are the
+    separators and the unquoted fields."""
+    return F.regexp_replace(_col(line), CSV_QUOTED, "")
 
-def csv_well_formed(fields: Column) -> Column:
-    """True when every field is either fully quoted or free of quotes."""
-    return F.forall(fields, lambda f: f.rlike(CSV_FIELD))
 
+def csv_field_count(line: str | Column) -> Column:
+    """Number of fields of a quoted CSV line (commas inside quotes do not count)."""
+    return F.size(F.split(csv_unquoted_text(line), ",", -1))
 
-def unquote(field: Column) -> Column:
-    """The text of a CSV field: outer quotes removed and doubled quotes halved."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.startswith('"'), inner).otherwise(field)
+
+def csv_well_formed(line: str | Column) -> Column:
+    """True when every double quote of the line belongs to a well-formed quoted field."""
+    return ~csv_unquoted_text(line).contains('"')
+
+
+def csv_record(line: str | Column, names: list[str] | tuple[str, ...]) -> Column:
+    """The first ``len(names)`` fields of a quoted CSV line as a struct of
+    text fields, parsed by Spark's CSV reader (an empty field reads as null)."""
+    schema = ", ".join(f"`{n}` string" for n in names)
+    return F.from_csv(_col(line), schema, CSV_OPTIONS)
+
+
+def csv_field_values(record: str, count: str, names: list[str] | tuple[str, ...]) -> list[Column]:
+    """Text columns from a ``csv_record`` column and the line's field ``count``:
+    a field present but empty is ``""``, a field beyond the end of the line is
+    null.  Select the record and the count first, so the parse runs once per line."""
+    return [F.when(F.lit(i) < F.col(count), F.coalesce(F.col(record)[n], F.lit(""))).alias(n)
+            for i, n in enumerate(names)]
 
 
 def date_field(text: str | Column, fmt: str = "MM/dd/yyyy", shape: str = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$") -> Column:

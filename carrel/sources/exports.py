@@ -20,8 +20,8 @@ Decimal-comma exports
 
 Quoted CSV
     The retail export (``superstore_*.csv``) quotes text containing commas and
-    doubles quotes inside quotes.  A line is split on the commas that lie
-    outside quotes.
+    doubles quotes inside quotes.  Fields are counted on the line with its
+    quoted fields removed and read by Spark's CSV parser.
 
 Pipe-delimited
     Customer and order files (``customers_*.tbl``, ``orders_*.tbl``) have no
@@ -35,9 +35,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions.delimited import (csv_well_formed, date_field, decimal_comma_amount,
-                                        decimal_field, integer_field, split_fields,
-                                        split_quoted_csv, unquote)
+from carrel.functions.delimited import (csv_field_count, csv_field_values, csv_record,
+                                        csv_well_formed, date_field, decimal_comma_amount,
+                                        decimal_field, integer_field, split_fields)
 from carrel.sources.files import glob_match
 
 
@@ -99,45 +99,48 @@ def parse_decimal_comma(lines: DataFrame, spec: DecimalCommaExport) -> DataFrame
     """Typed rows of a decimal-comma export with a ``reason`` for rejects.
 
     Columns: file_name, line_no, the ids (bigint), the amounts
-    (decimal(18, scale)), line and reason."""
+    (decimal(18, scale)), line and reason.  Values are computed once in one
+    projection and the reason is derived from them in the next."""
     data = export_lines(lines, spec.pattern, skip_header=True)
     fields = split_fields("line", ",")
     parsed = data.select("file_name", "line_no", "line", fields.alias("_f"))
     f = F.col("_f")
-    ids = {name: integer_field(F.get(f, i)) for i, name in enumerate(spec.ids)}
-    amounts = {}
+    ids = [integer_field(F.get(f, i)).alias(name) for i, name in enumerate(spec.ids)]
+    amounts = []
     for j, (name, scale) in enumerate(spec.amounts):
         pos = len(spec.ids) + 2 * j
-        amounts[name] = decimal_comma_amount(F.get(f, pos), F.get(f, pos + 1), scale)
-    width = F.size(f)
-    ids_ok = None
-    for c in ids.values():
-        ids_ok = c.isNotNull() if ids_ok is None else ids_ok & c.isNotNull()
-    amounts_ok = None
-    for c in amounts.values():
-        amounts_ok = c.isNotNull() if amounts_ok is None else amounts_ok & c.isNotNull()
+        amounts.append(decimal_comma_amount(F.get(f, pos), F.get(f, pos + 1), scale).alias(name))
+    typed = parsed.select("file_name", "line_no", "line", F.size(f).alias("_width"), *ids, *amounts)
+    ids_ok = _all_present(spec.ids)
+    amounts_ok = _all_present([name for name, _ in spec.amounts])
     reason = first_failure([
         (F.trim("line") != "", "blank line"),
-        (width == spec.width, f"expected {spec.width} comma-separated fields"),
+        (F.col("_width") == spec.width, f"expected {spec.width} comma-separated fields"),
         (ids_ok, "id is not an integer"),
         (amounts_ok, "amount is not a decimal-comma number"),
     ])
-    return parsed.select("file_name", "line_no",
-                         *[c.alias(n) for n, c in ids.items()],
-                         *[c.alias(n) for n, c in amounts.items()],
-                         "line", reason.alias("reason"))
+    return typed.select("file_name", "line_no", *spec.ids, *[n for n, _ in spec.amounts],
+                        "line", reason.alias("reason"))
+
+
+def _all_present(names) -> Column:
+    cond = None
+    for n in names:
+        c = F.col(n).isNotNull()
+        cond = c if cond is None else cond & c
+    return cond
 
 
 def retail_fields(lines: DataFrame) -> DataFrame:
-    """The retail export split into its 21 text fields (unquoted), with
-    ``n_fields`` and ``well_formed``; text is kept exactly as written."""
+    """The retail export split into its 21 text fields (unquoted, kept exactly
+    as written), with ``n_fields`` and ``well_formed``."""
     data = export_lines(lines, RETAIL_EXPORT_PATTERN, skip_header=True)
-    raw = split_quoted_csv("line")
-    parsed = data.select("file_name", "line_no", "line", raw.alias("_raw"))
-    cols = [unquote(F.get(F.col("_raw"), i)).alias(name) for i, name in enumerate(RETAIL_FIELDS)]
-    return parsed.select("file_name", "line_no", "line",
-                         F.size("_raw").alias("n_fields"),
-                         csv_well_formed(F.col("_raw")).alias("well_formed"), *cols)
+    parsed = data.select("file_name", "line_no", "line",
+                         csv_field_count("line").alias("n_fields"),
+                         csv_well_formed("line").alias("well_formed"),
+                         csv_record("line", RETAIL_FIELDS).alias("_record"))
+    return parsed.select("file_name", "line_no", "line", "n_fields", "well_formed",
+                         *csv_field_values("_record", "n_fields", RETAIL_FIELDS))
 
 
 def retail_shape_checks() -> list[tuple[Column, str]]:
