@@ -64,27 +64,34 @@ def top_k_words(lines: DataFrame, k=10, text: str = "value") -> DataFrame:
     return top_k(word_count(lines, text), validate_k(k), _word_order())
 
 
+def _token_rows(lines: DataFrame, text: str) -> DataFrame:
+    """One row per token, plus one row with a null token for each line without
+    tokens; ``first`` marks one row of every line."""
+    exploded = lines.select(F.posexplode_outer(raw_tokens(text)).alias("pos", "word"))
+    return exploded.select("word", F.coalesce(F.col("pos") == 0, F.lit(True)).alias("first"))
+
+
 def corpus_stats(lines: DataFrame, text: str = "value") -> DataFrame:
     """Lines, raw tokens and distinct raw tokens of the corpus, in one row.
 
-    Distinct tokens are counted by a grouped aggregate (one shuffle keyed by
-    word), never by collecting the vocabulary into one task."""
-    per_line = lines.select(F.size(raw_tokens(text)).alias("k"))
-    sizes = per_line.agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-                         F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("n_tokens"))
-    distinct = word_count(lines, text).agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
-    return sizes.select("n_lines", "n_tokens", distinct.scalar().alias("n_distinct"))
+    One scan: every token becomes a row (a line without tokens a single null
+    row), and one aggregate counts lines, tokens and distinct tokens.  The
+    distinct count is planned as a grouping by word, never by collecting the
+    vocabulary into one task."""
+    rows = _token_rows(lines, text)
+    return rows.agg(F.count_if("first").cast("bigint").alias("n_lines"),
+                    F.count("word").cast("bigint").alias("n_tokens"),
+                    F.count_distinct("word").cast("bigint").alias("n_distinct"))
 
 
-def distinct_words_approx(lines: DataFrame, text: str = "value", rsd: float = 0.01) -> DataFrame:
+def distinct_words_approx(lines: DataFrame, text: str = "value", rsd: float = 0.015) -> DataFrame:
     """Exact line and token counts and an estimate of the distinct tokens
-    (HyperLogLog++, relative standard deviation ``rsd``), in a single pass."""
-    per_line = lines.select(raw_tokens(text).alias("t"))
-    counts = per_line.agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-                          F.coalesce(F.sum(F.size("t")), F.lit(0)).cast("bigint").alias("n_tokens"))
-    sketch = (per_line.select(F.explode("t").alias("word"))
-                      .agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_distinct")))
-    return counts.select("n_lines", "n_tokens", sketch.scalar().alias("n_distinct"))
+    (HyperLogLog++, relative standard deviation ``rsd``) in one scan and one
+    aggregate whose state is a fixed-size sketch."""
+    rows = _token_rows(lines, text)
+    return rows.agg(F.count_if("first").cast("bigint").alias("n_lines"),
+                    F.count("word").cast("bigint").alias("n_tokens"),
+                    F.approx_count_distinct("word", rsd).cast("bigint").alias("n_distinct"))
 
 
 def top_k_words_approx(lines: DataFrame, k: int = 10, text: str = "value",

@@ -54,7 +54,7 @@ def billing_lines_by_service(billing: DataFrame, services: DataFrame) -> DataFra
 
 
 def users_by_service(billing: DataFrame, services: DataFrame, approximate: bool = False,
-                     rsd: float = 0.01) -> DataFrame:
+                     rsd: float = 0.015) -> DataFrame:
     """Distinct accounts billed per service label, most first.
 
     Distinct counts do not add up across ids, so the label is attached before

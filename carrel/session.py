@@ -12,6 +12,7 @@ import os
 import tempfile
 import time
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        warnings.warn("spark.checkpoint.dir is not set; using a private local folder, "
+                      "which only suits single-machine runs", stacklevel=2)
         root = tempfile.mkdtemp(prefix="carrel-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
