@@ -54,11 +54,17 @@ def month_labels(calendar: DataFrame) -> DataFrame:
     return one_label_per_key(calendar, "id_date", "mois")
 
 
+def current_rows(dim: DataFrame, flag: str = "est_actif", value: str = "Y") -> DataFrame:
+    """Rows of a slowly changing dimension whose flag is exactly ``value``
+    (case matters: 'y' is not 'Y')."""
+    return dim.where(F.col(flag) == value)
+
+
 def current_countries(user_versions: DataFrame) -> DataFrame:
     """``(id_utilisateur, pays_utilisateur)`` of accounts with a current version.
 
     A version is current when ``est_actif`` is exactly ``'Y'``.  The country is
     trimmed of outer spaces with its case kept; several current countries give
     the greatest."""
-    current = user_versions.where(F.col("est_actif") == "Y")
+    current = current_rows(user_versions)
     return one_label_per_key(current, "id_utilisateur", "pays_utilisateur", clean=trim_label)

@@ -78,6 +78,24 @@ def dimension_rollup(fact: DataFrame, labels: DataFrame, key: str | list[str], l
                     .select(label, *[m.final() for m in measures]))
 
 
+def parse_measure(df: DataFrame, column: str, type_: str = "decimal(18,2)",
+                  reason: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows whose text ``column`` reads as a plain number of
+    ``type_`` (the column replaced by the typed value) and the other rows, with
+    a ``reason``.  Both come from the same plan; together they are the input."""
+    from carrel.functions.delimited import decimal_field, integer_field
+    if type_.startswith("decimal"):
+        precision, scale = (int(x) for x in type_[type_.index("(") + 1:-1].split(","))
+        typed = decimal_field(column, precision, scale)
+    else:
+        typed = integer_field(column).try_cast(type_)
+    marked = df.withColumn("_typed", typed)
+    good = marked.where(F.col("_typed").isNotNull()).drop(column).withColumnRenamed("_typed", column)
+    bad = (marked.where(F.col("_typed").isNull()).drop("_typed")
+                 .withColumn("reason", F.lit(reason or f"{column} is not a {type_} number")))
+    return good.select(*df.columns), bad
+
+
 def having_nonzero(df: DataFrame, measure: str) -> DataFrame:
     """Drop groups whose total is exactly zero or null (no non-null amount)."""
     return df.where(F.col(measure) != 0)

@@ -131,6 +131,18 @@ def _all_present(names) -> Column:
     return cond
 
 
+def read_decimal_comma(spark, paths, spec: DecimalCommaExport) -> tuple[DataFrame, DataFrame]:
+    """Read decimal-comma export files: ``(accepted typed rows, rejected lines)``.
+
+    Both outputs derive from one parse; a job that needs both should write them
+    in one pass (``carrel.plans.exports.stage_lines``)."""
+    from carrel.sources.files import read_numbered_lines
+    parsed = parse_decimal_comma(read_numbered_lines(spark, paths), spec)
+    accepted = parsed.where(F.col("reason").isNull()).drop("line", "reason")
+    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return accepted, rejected
+
+
 def retail_fields(lines: DataFrame) -> DataFrame:
     """The retail export split into its 21 text fields (unquoted, kept exactly
     as written), with ``n_fields`` and ``well_formed``."""

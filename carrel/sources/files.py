@@ -32,11 +32,11 @@ def read_numbered_lines(spark: SparkSession, paths, glob: str | None = None) ->
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(paths if isinstance(paths, str) else list(paths))
-    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
+    lines = F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1)
     return (df.select(F.col("_metadata.file_name").alias("file_name"),
                       F.posexplode(lines).alias("pos", "line"))
               .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                      F.regexp_replace("line", "\r$", "").alias("line")))
+                      F.regexp_replace("line", "\r\\z", "").alias("line")))
 
 
 def read_csv(spark: SparkSession, paths, schema: StructType | str, header: bool = True,

@@ -79,3 +79,29 @@ def test_field_helpers(spark):
     assert [r.line for r in filter_field_count(df, "line", ",", 4, 4).collect()] == ["a,b,,"]
     shown = df.select(format_report([F.lit("k"), F.lit(3)], "-").alias("s")).first().s
     assert shown == "k-3"
+
+
+def test_read_decimal_comma_files(scratch, spark):
+    from carrel.sources.exports import ASSET_EXPORT, read_decimal_comma
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    # made-up asset export: one regular row, one row with a whole amount, one blank line
+    with open(os.path.join(folder, "actifs_001.csv"), "w", encoding="utf-8") as fh:
+        fh.write("ID_SERVICE,ID_LOCALISATION,ID_RESSOURCE,ID_DATE,COUT_TOTAL\n"
+                 "1,2,3,4,10,50,1,00,2,00,3,00,4,00,20,00\n"
+                 "1,2,3,4,10,1,00,2,00,3,00,4,00,20,00\n\n")
+    with open(os.path.join(folder, "readme_001.txt"), "w", encoding="utf-8") as fh:
+        fh.write("1,2,3,4,10,50,1,00,2,00,3,00,4,00,20,00\n")
+    good, bad = read_decimal_comma(spark, os.path.join(folder, "actifs_*.csv"), ASSET_EXPORT)
+    rows = good.collect()
+    assert len(rows) == 1 and str(rows[0].cout_total) == "10.50" and rows[0].line_no == 2
+    assert sorted(r.line_no for r in bad.collect()) == [3, 4]
+
+
+def test_parse_measure_splits_rows(spark):
+    from carrel.operators.relational import parse_measure
+    df = spark.createDataFrame([("a", "1.50"), ("b", "n/a"), ("c", "-2"), ("d", None)], "k string, v string")
+    good, bad = parse_measure(df, "v", "decimal(18,2)")
+    assert sorted((r.k, str(r.v)) for r in good.collect()) == [("a", "1.50"), ("c", "-2.00")]
+    assert sorted(r.k for r in bad.collect()) == ["b", "d"]
+    assert good.count() + bad.count() == df.count()
