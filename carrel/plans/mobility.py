@@ -79,6 +79,24 @@ def top_stations(departures: DataFrame, mode: str | None = None, k: int = 10) ->
     return top_k(counts, k, [F.col("n_departures").desc(), F.col("station").asc()])
 
 
+def station_headways(departures: DataFrame) -> DataFrame:
+    """Gaps between consecutive departures of a route at a station on a
+    service day: departures, longest and mean gap in minutes (null with a
+    single departure).  Exact repeated rows count once.  The window is
+    partitioned by (station, route, service day), groups bounded by a route's
+    daily timetable, never by the table."""
+    from pyspark.sql import Window
+    d = departures.dropDuplicates().select(
+        F.upper(F.trim("station")).alias("station"), "route", "service_day", "departure_ts")
+    w = Window.partitionBy("station", "route", "service_day").orderBy("departure_ts")
+    gaps = d.withColumn("gap", (F.unix_timestamp("departure_ts")
+                                - F.unix_timestamp(F.lag("departure_ts").over(w))) / 60.0)
+    return (gaps.groupBy("station", "route", "service_day")
+                .agg(F.count(F.lit(1)).cast("bigint").alias("n_departures"),
+                     F.max("gap").cast("double").alias("max_gap_minutes"),
+                     F.avg("gap").cast("double").alias("avg_gap_minutes")))
+
+
 # --------------------------------------------------------------------------- taxi
 
 def _day() -> Column:
@@ -180,6 +198,18 @@ def disputes_by_day(trips: DataFrame) -> DataFrame:
                  .agg(F.count_if(F.col("payment_type") == 4).cast("bigint").alias("n_disputes")))
 
 
+def trip_anomalies(trips: DataFrame) -> DataFrame:
+    """Per pickup day: trips, and how many have a drop-off before the pickup,
+    a zero distance, a negative fare, zero passengers or no passenger count."""
+    return (trips.groupBy(_day())
+                 .agg(F.count(F.lit(1)).cast("bigint").alias("n_trips"),
+                      F.count_if(F.col("dropoff_ts") < F.col("pickup_ts")).cast("bigint").alias("n_dropoff_before_pickup"),
+                      F.count_if(F.col("trip_distance") == 0).cast("bigint").alias("n_zero_distance"),
+                      F.count_if(F.col("fare_amount") < 0).cast("bigint").alias("n_negative_fare"),
+                      F.count_if(F.col("passenger_count") == 0).cast("bigint").alias("n_zero_passengers"),
+                      F.count_if(F.col("passenger_count").isNull()).cast("bigint").alias("n_unknown_passengers")))
+
+
 # --------------------------------------------------------------------------- entry points
 
 def _dep(spark, folder):
@@ -214,6 +244,14 @@ def query_top_stations_all(spark, folder, k: int = 10):
     return top_stations(_dep(spark, folder), None, k)
 
 
+def query_station_headways(spark, folder):
+    return station_headways(_dep(spark, folder))
+
+
+def query_trip_anomalies(spark, folder):
+    return trip_anomalies(_trips(spark, folder))
+
+
 def query_peak_hours(spark, folder):
     return peak_hours(_trips(spark, folder))
 
@@ -351,3 +389,25 @@ DISPUTES_BY_DAY_SQL = """
 SELECT CAST(pickup_ts AS DATE) AS day, CAST(count(*) FILTER (WHERE payment_type = 4) AS BIGINT) AS n_disputes
 FROM taxi_trips GROUP BY 1
 """
+
+STATION_HEADWAYS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM departures),
+g AS (
+  SELECT upper(trim(station)) AS station, route, service_day,
+         (epoch(departure_ts) - epoch(lag(departure_ts) OVER (
+             PARTITION BY upper(trim(station)), route, service_day ORDER BY departure_ts))) / 60.0 AS gap
+  FROM d)
+SELECT station, route, service_day, CAST(count(*) AS BIGINT) AS n_departures,
+       CAST(max(gap) AS DOUBLE) AS max_gap_minutes, CAST(avg(gap) AS DOUBLE) AS avg_gap_minutes
+FROM g GROUP BY 1, 2, 3
+"""
+
+TRIP_ANOMALIES_SQL = """
+SELECT CAST(pickup_ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_trips,
+       CAST(count(*) FILTER (WHERE dropoff_ts < pickup_ts) AS BIGINT) AS n_dropoff_before_pickup,
+       CAST(count(*) FILTER (WHERE trip_distance = 0) AS BIGINT) AS n_zero_distance,
+       CAST(count(*) FILTER (WHERE fare_amount < 0) AS BIGINT) AS n_negative_fare,
+       CAST(count(*) FILTER (WHERE passenger_count = 0) AS BIGINT) AS n_zero_passengers,
+       CAST(count(*) FILTER (WHERE passenger_count IS NULL) AS BIGINT) AS n_unknown_passengers
+FROM taxi_trips GROUP BY 1
+"""

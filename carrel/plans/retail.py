@@ -106,6 +106,22 @@ def order_ids_descending(sales: DataFrame) -> DataFrame:
     return sort_by_key(sales.select("order_id").distinct(), ["order_id"], descending=True)
 
 
+def order_ship_delays(sales: DataFrame) -> DataFrame:
+    """Shipping delay per ship mode over orders (one order per order id and
+    mode, dated by its earliest order and ship dates): orders, orders not
+    shipped, orders shipped before they were placed, and the mean and longest
+    delay in days of the shipped ones."""
+    orders = (sales.groupBy("order_id", "ship_mode")
+                   .agg(F.min("order_date").alias("order_date"), F.min("ship_date").alias("ship_date")))
+    delay = F.datediff("ship_date", "order_date")
+    return (orders.groupBy("ship_mode")
+                  .agg(F.count(F.lit(1)).cast("bigint").alias("n_orders"),
+                       F.count_if(F.col("ship_date").isNull()).cast("bigint").alias("n_unshipped"),
+                       F.count_if(delay < 0).cast("bigint").alias("n_shipped_before_order"),
+                       F.avg(delay).alias("avg_delay_days"),
+                       F.max(delay).cast("int").alias("max_delay_days")))
+
+
 # --------------------------------------------------------------------------- entry points
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +172,10 @@ def query_orders_by_ship_date(spark, folder, descending: bool = False):
     return orders_by_ship_date(_sales(spark, folder), descending)
 
 
+def query_order_ship_delays(spark, folder):
+    return order_ship_delays(_sales(spark, folder))
+
+
 def query_order_ids_descending(spark, folder):
     return order_ids_descending(_sales(spark, folder))
 
@@ -219,3 +239,15 @@ ORDER BY ship_date ASC NULLS LAST, order_id
 ORDER_IDS_DESCENDING_SQL = """
 SELECT DISTINCT order_id FROM store_orders ORDER BY order_id DESC
 """
+
+ORDER_SHIP_DELAYS_SQL = """
+WITH o AS (
+  SELECT order_id, ship_mode, min(order_date) AS order_date, min(ship_date) AS ship_date
+  FROM store_orders GROUP BY 1, 2)
+SELECT ship_mode, CAST(count(*) AS BIGINT) AS n_orders,
+       CAST(count(*) FILTER (WHERE ship_date IS NULL) AS BIGINT) AS n_unshipped,
+       CAST(count(*) FILTER (WHERE ship_date < order_date) AS BIGINT) AS n_shipped_before_order,
+       avg(date_diff('day', order_date, ship_date)) AS avg_delay_days,
+       CAST(max(date_diff('day', order_date, ship_date)) AS INTEGER) AS max_delay_days
+FROM o GROUP BY ship_mode
+"""

@@ -218,6 +218,49 @@ def calendar_inconsistent_days(calendar: DataFrame) -> DataFrame:
     return out.where(differs)
 
 
+def late_billing_lines(billing: DataFrame, services: DataFrame, calendar: DataFrame,
+                       min_days: int = 30) -> DataFrame:
+    """Billing lines received more than ``min_days`` days after their billing
+    day, per service label and month of arrival: how many, their gross amount
+    and the longest delay in days.  Billing is first reduced per (service, day,
+    arrival day), so the join sees at most one row per such triple."""
+    per_key = (billing.where(F.col("id_service").isNotNull())
+                      .groupBy("id_service", "id_date", F.to_date("recu_le").alias("arrival"))
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum("total_brut").alias("amount")))
+    days = calendar.select("id_date", F.to_date("date_complete").alias("day"))
+    late = (per_key.join(days, "id_date", "inner")
+                   .withColumn("delay", F.datediff("arrival", "day"))
+                   .where(F.col("delay") > min_days)
+                   .join(service_labels(services), "id_service", "inner"))
+    out = (late.groupBy("nom_service", F.date_format("arrival", "yyyy-MM").alias("arrival_month"))
+               .agg(F.sum("n").cast("bigint").alias("n_late"),
+                    F.sum("amount").cast(MONEY_TOTAL).alias("revenue"),
+                    F.max("delay").cast("int").alias("max_delay_days")))
+    return out.orderBy("nom_service", "arrival_month")
+
+
+def asset_cost_anomalies(asset_costs: DataFrame, services: DataFrame, zones: DataFrame) -> DataFrame:
+    """Asset cost rows per service and zone label, with how many have a total
+    that differs from the sum of its four components (all present), a total
+    above the theoretical maximum, or a negative total."""
+    parts = ["cout_electricite", "cout_maintenance", "cout_materiel", "cout_personnel"]
+    total = F.col("cout_total")
+    components = F.col("cout_electricite")
+    for c in parts[1:]:
+        components = components + F.col(c)
+    per_key = (asset_costs.where(F.col("id_service").isNotNull() & F.col("id_localisation").isNotNull())
+               .groupBy("id_service", "id_localisation")
+               .agg(F.count(F.lit(1)).alias("n_rows"),
+                    F.count_if(total != components).alias("n_component_mismatch"),
+                    F.count_if(total > F.col("cout_theorique_max")).alias("n_above_max"),
+                    F.count_if(total < 0).alias("n_negative")))
+    measures = ["n_rows", "n_component_mismatch", "n_above_max", "n_negative"]
+    labelled = (per_key.join(service_labels(services), "id_service", "inner")
+                       .join(zone_labels(zones), "id_localisation", "inner"))
+    return (labelled.groupBy("nom_service", "nom_az")
+                    .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
+
+
 # --------------------------------------------------------------------------- star join
 
 DEFAULT_SHARES = {"id_service": 5, "id_localisation": 3}
@@ -302,6 +345,14 @@ def query_calendar_inconsistent_days(spark: SparkSession, folder: str) -> DataFr
     return calendar_inconsistent_days(load_table(spark, folder, "calendar"))
 
 
+def query_late_billing_lines(spark: SparkSession, folder: str, min_days: int = 30) -> DataFrame:
+    return late_billing_lines(*_t(spark, folder, "billing", "services", "calendar"), min_days=min_days)
+
+
+def query_asset_cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return asset_cost_anomalies(*_t(spark, folder, "asset_costs", "services", "zones"))
+
+
 def query_billing_star_join(spark: SparkSession, folder: str, shares: dict[str, int] | None = None) -> DataFrame:
     """The star join on the default 5 x 3 grid, spread so that the grid has at
     least as many cells as the session's shuffle partitions."""
@@ -486,3 +537,32 @@ JOIN service_labels s ON b.id_service = s.id_service
 JOIN zone_labels z ON b.id_localisation = z.id_localisation
 JOIN calendar c ON b.id_date = c.id_date
 """
+
+LATE_BILLING_LINES_SQL = f"""
+WITH {_SERVICE_LABELS}
+SELECT l.nom_service, strftime(CAST(b.recu_le AS DATE), '%Y-%m') AS arrival_month,
+       CAST(count(*) AS BIGINT) AS n_late, CAST(sum(b.total_brut) AS DECIMAL(28,2)) AS revenue,
+       CAST(max(date_diff('day', CAST(c.date_complete AS DATE), CAST(b.recu_le AS DATE))) AS INTEGER) AS max_delay_days
+FROM billing b
+JOIN calendar c ON b.id_date = c.id_date
+JOIN service_labels l ON b.id_service = l.id_service
+WHERE date_diff('day', CAST(c.date_complete AS DATE), CAST(b.recu_le AS DATE)) > 30
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+ASSET_COST_ANOMALIES_SQL = f"""
+WITH {_SERVICE_LABELS},
+zone_labels AS (
+  SELECT id_localisation, max(rtrim(nom_az)) AS nom_az FROM zones
+  WHERE id_localisation IS NOT NULL AND rtrim(nom_az) <> '' GROUP BY id_localisation)
+SELECT s.nom_service, z.nom_az, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE a.cout_total <> a.cout_electricite + a.cout_maintenance
+                                               + a.cout_materiel + a.cout_personnel) AS BIGINT) AS n_component_mismatch,
+       CAST(count(*) FILTER (WHERE a.cout_total > a.cout_theorique_max) AS BIGINT) AS n_above_max,
+       CAST(count(*) FILTER (WHERE a.cout_total < 0) AS BIGINT) AS n_negative
+FROM asset_costs a
+JOIN service_labels s ON a.id_service = s.id_service
+JOIN zone_labels z ON a.id_localisation = z.id_localisation
+GROUP BY 1, 2
+"""

@@ -34,6 +34,9 @@ CASES = [
     (M.query_average_distance, M.AVERAGE_DISTANCE_SQL, False),
     (M.query_fare_mean_median, M.FARE_MEAN_MEDIAN_SQL, False),
     (M.query_disputes_by_day, M.DISPUTES_BY_DAY_SQL, False),
+    (R.query_order_ship_delays, R.ORDER_SHIP_DELAYS_SQL, False),
+    (M.query_station_headways, M.STATION_HEADWAYS_SQL, False),
+    (M.query_trip_anomalies, M.TRIP_ANOMALIES_SQL, False),
 ]
 
 

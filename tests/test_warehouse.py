@@ -105,3 +105,15 @@ def test_sql_views_run_the_reports(spark, sf001):
         assert got[("cost_by_zone", label)] == value
     for name in ("vue_utilisateurs_dynamique", "vue_localisation", "facturation", "actifs"):
         assert spark.catalog.tableExists(name)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql,ordered", [
+    (W.query_late_billing_lines, W.LATE_BILLING_LINES_SQL, True),
+    (W.query_asset_cost_anomalies, W.ASSET_COST_ANOMALIES_SQL, False),
+], ids=["late_billing_lines", "asset_cost_anomalies"])
+def test_added_quality_reports(spark, data_root, folder_name, query, sql, ordered):
+    folder = os.path.join(data_root, folder_name)
+    df = query(spark, folder)
+    assert df.count() > 0
+    assert_same(df, folder, sql, ordered=ordered)
