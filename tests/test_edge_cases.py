@@ -1,4 +1,5 @@
-"""Hand-made inputs for the decisions the reports take on odd rows."""
+"""Hand-made inputs for the decisions the reports take on odd rows; every row
+is made up for the tests."""
 
 import datetime as dt
 import decimal

@@ -1,3 +1,4 @@
+import decimal
 import glob
 import os
 
@@ -43,8 +44,8 @@ def test_tbl_reader_keeps_first_line_and_drops_trailing_field(scratch, spark):
     schema = StructType([StructField("c_custkey", LongType()), StructField("c_name", StringType()),
                          StructField("c_acctbal", DecimalType(18, 2))])
     rows = files.read_tbl(spark, path, schema).orderBy("c_custkey").collect()
-    assert [tuple(r) for r in rows] == [(1, 'Customer "One"', __import__("decimal").Decimal("12.50")),
-                                        (2, "Two", __import__("decimal").Decimal("-3.00"))]
+    assert [tuple(r) for r in rows] == [(1, 'Customer "One"', decimal.Decimal("12.50")),
+                                        (2, "Two", decimal.Decimal("-3.00"))]
 
 
 def test_csv_reader_is_quote_aware(scratch, spark):

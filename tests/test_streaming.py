@@ -1,5 +1,8 @@
+import glob
 import os
+import shutil
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carrel.plans import text as T
@@ -12,8 +15,7 @@ from carrel.streaming.sinks import EpochTable
 def _split_table(spark, src_folder, name, order_col, dest_folder, parts):
     """Write table ``name`` as a directory of ``parts`` files ordered by ``order_col``."""
     df = load_table(spark, src_folder, name)
-    ranked = df.withColumn("_bucket", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_bucket", F.ntile(parts).over(Window.orderBy(order_col)))
     paths = []
     for b in range(1, parts + 1):
         path = os.path.join(dest_folder, f"{name}.parquet", f"part-{b:03d}")
@@ -24,8 +26,6 @@ def _split_table(spark, src_folder, name, order_col, dest_folder, parts):
 
 def _arrive(tmp_path, final_path):
     """Make a staged part visible to the stream source: move its parquet file in."""
-    import glob
-    import shutil
     for i, f in enumerate(sorted(glob.glob(os.path.join(tmp_path, "*.parquet")))):
         shutil.move(f, f"{final_path}-{i}.parquet")
 
