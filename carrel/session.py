@@ -26,6 +26,13 @@ RECOMMENDED_CONF = {
     # lets joins reuse a partitioning on a subset of their keys (the grid star
     # join then shuffles its fact table once for all dimensions)
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # AQE sizes post-shuffle partitions from the data; set spark.sql.shuffle.partitions
+    # high enough for the largest shuffle and let coalescing shrink the small ones
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # streaming state that grows with the key space (words) lives off-heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
