@@ -159,3 +159,23 @@ def test_report_is_one_ordered_tsv_file_in_a_new_run_folder(spark, sf001, scratc
     assert [(n, decimal.Decimal(v)) for n, v in rows] == want
     rejected = glob.glob(os.path.join(first.folder, "lines", "status=rejected", "*.parquet"))
     assert rejected
+
+
+def test_reports_from_real_export_files_equal_the_table_path(spark, sf001, scratch):
+    from carrel.sources.files import read_numbered_lines
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    rows = sql_rows(sf001, "SELECT file_name, line FROM raw_lines ORDER BY file_name, line_no")
+    files = {}
+    for name, line in rows:
+        files.setdefault(name, []).append(line)
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(body) + "\n")
+    lines = read_numbered_lines(spark, folder)
+    services = load_table(spark, sf001, "services")
+    from_files = E.run_revenue_by_service_report(lines, services, root=scratch)
+    from_table = E.run_revenue_by_service_report(load_table(spark, sf001, "raw_lines"), services, root=scratch)
+    assert from_files.result.collect() == from_table.result.collect()
+    key = lambda r: (r.file_name, r.line_no)
+    assert sorted(from_files.rejected.collect(), key=key) == sorted(from_table.rejected.collect(), key=key)
