@@ -32,6 +32,11 @@ def word_count(lines: DataFrame, text: str = "value") -> DataFrame:
     return tokens(lines, text).groupBy("word").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
+def repeated_words(lines: DataFrame, text: str = "value", min_count: int = 2) -> DataFrame:
+    """Raw tokens seen at least ``min_count`` times: ``(word, n)``."""
+    return having_min_count(word_count(lines, text), min_count)
+
+
 def frequent_words(lines: DataFrame, text: str = "value", min_len: int = 5,
                    min_count: int = 11) -> DataFrame:
     """Normalized words of at least ``min_len`` code points seen at least
@@ -138,6 +143,10 @@ def query_word_count(spark, folder):
     return word_count(_lines(spark, folder))
 
 
+def query_repeated_words(spark, folder, min_count: int = 2):
+    return repeated_words(_lines(spark, folder), min_count=min_count)
+
+
 def query_corpus_stats(spark, folder):
     return corpus_stats(_lines(spark, folder))
 
@@ -170,6 +179,11 @@ WITH {_RAW_TOKENS}
 SELECT word, CAST(count(*) AS BIGINT) AS n FROM w GROUP BY word
 """
 
+REPEATED_WORDS_SQL = f"""
+WITH {_RAW_TOKENS}
+SELECT word, CAST(count(*) AS BIGINT) AS n FROM w GROUP BY word HAVING count(*) >= 2
+"""
+
 TOP_K_WORDS_SQL = f"""
 WITH {_RAW_TOKENS}
 SELECT word, CAST(count(*) AS BIGINT) AS n FROM w GROUP BY word ORDER BY n DESC, word LIMIT 10

@@ -9,7 +9,10 @@ queries join against, so those queries run unchanged through ``spark.sql``:
 * ``vue_localisation`` - one row per zone id with its right-trimmed ``nom_az``.
 
 The source-named dimension views ``service`` and ``date_aws`` are likewise
-cleaned to one label per key, so a join never fans a fact row out.
+cleaned to one label per key, so a join never fans a fact row out.  Given the
+raw export lines, ``customers`` (one row per customer key) and ``orders`` (the
+order lines with a readable customer key) are registered too, so the join and
+rollup jobs over those files can also be written in SQL (``JOB_SQL``).
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.labels import current_countries, month_labels, service_labels, zone_labels
+from carrel.sources import exports as X
 from carrel.sources.tables import load_table
 
 TABLES = ("billing", "asset_costs", "services", "zones", "calendar", "user_versions", "store_orders")
@@ -52,6 +56,26 @@ REPORT_SQL = {
 }
 
 
+#: The customer/order and retail jobs as SQL over the registered views.
+JOB_SQL = {
+    "customer_order_comments": """
+        SELECT c.c_custkey, c.c_name, o.o_comment
+        FROM orders o JOIN customers c ON o.o_custkey = c.c_custkey""",
+    "customer_order_totals": """
+        SELECT c.c_custkey, c.c_name, CAST(SUM(o.o_totalprice) AS DECIMAL(28,2)) AS total
+        FROM orders o JOIN customers c ON o.o_custkey = c.c_custkey
+        WHERE o.o_totalprice IS NOT NULL
+        GROUP BY c.c_custkey, c.c_name
+        HAVING SUM(o.o_totalprice) <> 0""",
+    "sales_by_customer_name": """
+        SELECT customer_name, CAST(SUM(sales) AS DECIMAL(28,4)) AS sales
+        FROM superstore GROUP BY customer_name""",
+    "distinct_customers": """
+        SELECT customer_id, MIN(customer_name) AS customer_name
+        FROM superstore GROUP BY customer_id""",
+}
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
     """Register the tables and derived views as temporary views; returns their names."""
     names = []
@@ -75,6 +99,11 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     if "user_versions" in tables:
         put("vue_utilisateurs_dynamique",
             current_countries(tables["user_versions"]).withColumn("est_actif", F.lit("Y")))
+    if "raw_lines" in tables:
+        lines = tables["raw_lines"]
+        put("customers", X.one_customer_per_key(X.parse_customers(lines)))
+        put("orders", X.parse_orders(lines).where(F.col("reason").isNull())
+                       .select("o_custkey", "o_totalprice", "o_comment"))
     return names
 
 

@@ -16,9 +16,10 @@ WS = re.compile(r"[ \t\n\r\f\v]+")
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,ordered", [
     (T.query_word_count, T.WORD_COUNT_SQL, False),
+    (T.query_repeated_words, T.REPEATED_WORDS_SQL, False),
     (T.query_top_k_words, T.TOP_K_WORDS_SQL, True),
     (T.query_corpus_stats, T.CORPUS_STATS_SQL, False),
-], ids=["word_count", "top_k_words", "corpus_stats"])
+], ids=["word_count", "repeated_words", "top_k_words", "corpus_stats"])
 def test_matches_sql(spark, data_root, folder_name, query, sql, ordered):
     folder = os.path.join(data_root, folder_name)
     assert_same(query(spark, folder), folder, sql, ordered=ordered)

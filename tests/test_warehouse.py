@@ -117,3 +117,19 @@ def test_added_quality_reports(spark, data_root, folder_name, query, sql, ordere
     df = query(spark, folder)
     assert df.count() > 0
     assert_same(df, folder, sql, ordered=ordered)
+
+
+def test_job_sql_over_views_equals_dataframe_jobs(spark, sf001):
+    from carrel.plans import exports as E
+    from carrel.plans import retail as R
+    from carrel.plans import views as V
+    tables = {n: W.load_table(spark, sf001, n) for n in V.TABLES + ("raw_lines",)}
+    V.register_views(spark, tables)
+    lines = tables["raw_lines"]
+    pairs = [("customer_order_comments", E.customer_order_comments(lines)),
+             ("customer_order_totals", E.customer_order_totals(lines)),
+             ("sales_by_customer_name", R.sales_by_customer_name(tables["store_orders"])),
+             ("distinct_customers", R.distinct_customers(tables["store_orders"]))]
+    for name, df in pairs:
+        got = sorted(map(tuple, spark.sql(V.JOB_SQL[name]).collect()), key=str)
+        assert got == sorted(map(tuple, df.collect()), key=str), name
