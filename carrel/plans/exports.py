@@ -149,6 +149,8 @@ def revenue_by_service_truncated(lines: DataFrame, services: DataFrame) -> DataF
 # --------------------------------------------------------------------------- retail jobs
 
 def _retail_job(name: str, lines: DataFrame, extra_checks, build, root: str | None) -> JobRun:
+    """Parse the retail export with the job's own acceptance checks, stage the
+    lines, and write ``build`` of the accepted lines as the report."""
     fields = X.retail_fields(lines)
     checks = X.retail_shape_checks() + extra_checks
     parsed = fields.select("*", X.first_failure(checks).alias("reason")).drop("n_fields", "well_formed")
@@ -213,11 +215,16 @@ def customer_order_totals(lines: DataFrame) -> DataFrame:
 
 
 def run_customer_order_comments_job(lines: DataFrame, root: str | None = None) -> JobRun:
+    """Route the lines of the pipe-delimited customer and order files by file
+    name (other files are not read), join them, and write the comments beside
+    the customer names as tab-separated text into a new run folder."""
     folder = new_run_folder(_root(lines.sparkSession, root), "customer_order_comments_job")
     return JobRun(folder, _report(folder, customer_order_comments(lines), single_file=False))
 
 
 def run_customer_order_totals_job(lines: DataFrame, root: str | None = None) -> JobRun:
+    """Route the customer and order files by name, total each customer's
+    orders and write the named totals as tab-separated text into a new run folder."""
     folder = new_run_folder(_root(lines.sparkSession, root), "customer_order_totals_job")
     return JobRun(folder, _report(folder, customer_order_totals(lines), single_file=False))
 
