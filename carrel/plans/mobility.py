@@ -89,8 +89,8 @@ def station_headways(departures: DataFrame) -> DataFrame:
     d = departures.dropDuplicates().select(
         F.upper(F.trim("station")).alias("station"), "route", "service_day", "departure_ts")
     w = Window.partitionBy("station", "route", "service_day").orderBy("departure_ts")
-    gaps = d.withColumn("gap", (F.unix_timestamp("departure_ts")
-                                - F.unix_timestamp(F.lag("departure_ts").over(w))) / 60.0)
+    previous = F.lag("departure_ts").over(w)
+    gaps = d.withColumn("gap", F.timestamp_diff("SECOND", previous, F.col("departure_ts")) / 60.0)
     return (gaps.groupBy("station", "route", "service_day")
                 .agg(F.count(F.lit(1)).cast("bigint").alias("n_departures"),
                      F.max("gap").cast("double").alias("max_gap_minutes"),
