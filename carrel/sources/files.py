@@ -25,18 +25,33 @@ def read_lines(spark: SparkSession, paths, glob: str | None = None) -> DataFrame
 
 def read_numbered_lines(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
     """``(file_name, line_no, line)`` for every line of every file, with 1-based
-    line numbers.  Each file is read whole by one task and split there, so this
-    suits exports rotated into files of bounded size; use ``read_lines`` when
-    numbers are not needed."""
-    reader = spark.read.format("text").option("wholetext", True)
+    line numbers, for files of any size.
+
+    The text source splits large files; each split's lines arrive in order, so
+    a line's number is its position in its split plus the line counts of the
+    earlier splits of the same file.  The position is ranked inside a window
+    per split (bounded by the scan split size), the counts per split are a small
+    aggregate of the same rows, and no file is ever read whole by one task."""
+    from pyspark.sql import Window
+    reader = spark.read.format("text")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(paths if isinstance(paths, str) else list(paths))
-    lines = F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1)
-    return (df.select(F.col("_metadata.file_name").alias("file_name"),
-                      F.posexplode(lines).alias("pos", "line"))
-              .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                      F.regexp_replace("line", "\r\\z", "").alias("line")))
+    rows = df.select(F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_seq"),
+                     F.col("value").alias("line"))
+    in_split = Window.partitionBy("_path", "_block").orderBy("_seq")
+    ranked = rows.withColumn("_pos", F.row_number().over(in_split))
+    earlier = (Window.partitionBy("_path").orderBy("_block")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (ranked.groupBy("_path", "_block").agg(F.max("_pos").alias("_n"))
+                     .select("_path", "_block",
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    return (ranked.join(offsets, ["_path", "_block"], "inner")
+                  .select("file_name", (F.col("_offset") + F.col("_pos")).cast("bigint").alias("line_no"),
+                          "line"))
 
 
 def read_csv(spark: SparkSession, paths, schema: StructType | str, header: bool = True,

@@ -106,3 +106,23 @@ def test_parse_measure_splits_rows(spark):
     assert sorted((r.k, str(r.v)) for r in good.collect()) == [("a", "1.50"), ("c", "-2.00")]
     assert sorted(r.k for r in bad.collect()) == ["b", "d"]
     assert good.count() + bad.count() == df.count()
+
+
+def test_line_numbers_survive_split_files(scratch, spark):
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "x_1.txt"), "w", encoding="utf-8") as fh:
+        fh.write("".join(f"line {i:05d}\n" for i in range(1, 2001)))
+    with open(os.path.join(folder, "y_1.txt"), "w", encoding="utf-8") as fh:
+        fh.write("only\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = files.read_numbered_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() >= 1
+        got = [(r.file_name, r.line_no, r.line) for r in lines.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    x = sorted((n, line) for f, n, line in got if f == "x_1.txt")
+    assert x == [(i, f"line {i:05d}") for i in range(1, 2001)]
+    assert [(n, line) for f, n, line in got if f == "y_1.txt"] == [(1, "only")]
