@@ -83,8 +83,9 @@ def station_headways(departures: DataFrame) -> DataFrame:
     """Gaps between consecutive departures of a route at a station on a
     service day: departures, longest and mean gap in minutes (null with a
     single departure).  Exact repeated rows count once.  The window is
-    partitioned by (station, route, service day), groups bounded by a route's
-    daily timetable, never by the table."""
+    partitioned by (station, route, service day): a group holds one route's
+    departures at one stop on one day, bounded by the timetable (at most one
+    departure per second of the day) however large the table grows."""
     from pyspark.sql import Window
     d = departures.dropDuplicates().select(
         F.upper(F.trim("station")).alias("station"), "route", "service_day", "departure_ts")
