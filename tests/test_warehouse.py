@@ -133,3 +133,13 @@ def test_job_sql_over_views_equals_dataframe_jobs(spark, sf001):
     for name, df in pairs:
         got = sorted(map(tuple, spark.sql(V.JOB_SQL[name]).collect()), key=str)
         assert got == sorted(map(tuple, df.collect()), key=str), name
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd", "sf0.1"])
+def test_approximate_users_within_error(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    exact = {r.nom_service: r.n_users for r in W.query_users_by_service(spark, folder).collect()}
+    approx = {r.nom_service: r.n_users for r in W.query_users_by_service_approx(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    for label, n in exact.items():
+        assert abs(approx[label] - n) <= max(0.05 * n, 2), label
