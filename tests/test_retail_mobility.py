@@ -61,7 +61,9 @@ def test_top_k_is_head_of_full_sort(spark, sf001):
         assert R.query_top_k_customers_by_profit(spark, sf001, k).collect() == full[:k]
 
 
-def test_fare_quartiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd", "sf0.1"])
+def test_fare_quartiles_within_rank_error(spark, data_root, folder_name):
+    sf001 = os.path.join(data_root, folder_name)
     row = M.query_fare_median_approx(spark, sf001).collect()[0]
     fares = sorted(v for (v,) in sql_rows(sf001, "SELECT fare_amount FROM taxi_trips"))
     n = len(fares)
