@@ -86,13 +86,30 @@ def start(aggregate: DataFrame, keys: list[str], table_path: str, checkpoint: st
     return StreamJob(writer.start(), table, checkpoint, schema)
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session to build a stream in.  With ``state_partitions``, a sibling
+    session carrying the caller's SQL settings and that many shuffle partitions,
+    which a stateful stream fixes as its number of state partitions when its
+    checkpoint is created (a restart keeps the checkpointed number)."""
+    if not state_partitions:
+        return spark
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    sibling.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    return sibling
+
+
 def _locations(spark: SparkSession, job: str, base: str | None) -> tuple[str, str]:
     root = base or join_path(checkpoint_root(spark), "carrel-streams", job, f"run-{new_run_id()}")
     return join_path(root, "table"), join_path(root, "checkpoint")
 
 
 def run_word_count_stream(spark: SparkSession, folder: str, base: str | None = None,
-                          max_files_per_trigger: int | None = None, **kw) -> StreamJob:
+                          max_files_per_trigger: int | None = None,
+                          state_partitions: int | None = None, **kw) -> StreamJob:
+    spark = stream_session(spark, state_partitions)
     schema = load_table(spark, folder, "text_lines").schema
     lines = stream_table(spark, folder, "text_lines", schema, max_files_per_trigger)
     table, checkpoint = _locations(spark, "word_count_stream", base)
@@ -100,7 +117,9 @@ def run_word_count_stream(spark: SparkSession, folder: str, base: str | None = N
 
 
 def run_revenue_by_service_stream(spark: SparkSession, folder: str, base: str | None = None,
-                                  max_files_per_trigger: int | None = None, **kw) -> StreamJob:
+                                  max_files_per_trigger: int | None = None,
+                                  state_partitions: int | None = None, **kw) -> StreamJob:
+    spark = stream_session(spark, state_partitions)
     schema = load_table(spark, folder, "billing").schema
     billing = stream_table(spark, folder, "billing", schema, max_files_per_trigger)
     services = load_table(spark, folder, "services")
@@ -110,7 +129,9 @@ def run_revenue_by_service_stream(spark: SparkSession, folder: str, base: str |
 
 
 def run_trips_by_hour_stream(spark: SparkSession, folder: str, base: str | None = None,
-                             max_files_per_trigger: int | None = None, **kw) -> StreamJob:
+                             max_files_per_trigger: int | None = None,
+                             state_partitions: int | None = None, **kw) -> StreamJob:
+    spark = stream_session(spark, state_partitions)
     schema = load_table(spark, folder, "taxi_trips").schema
     trips = stream_table(spark, folder, "taxi_trips", schema, max_files_per_trigger)
     table, checkpoint = _locations(spark, "trips_by_hour_stream", base)
@@ -122,16 +143,22 @@ def _run_to_end(job: StreamJob, spark: SparkSession) -> DataFrame:
     return job.result(spark)
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """State partitions for a fresh stream: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def query_word_count_stream(spark, folder):
-    return _run_to_end(run_word_count_stream(spark, folder), spark)
+    return _run_to_end(run_word_count_stream(spark, folder, state_partitions=_parallelism(spark)), spark)
 
 
 def query_revenue_by_service_stream(spark, folder):
-    return _run_to_end(run_revenue_by_service_stream(spark, folder), spark)
+    return _run_to_end(run_revenue_by_service_stream(spark, folder, state_partitions=_parallelism(spark)),
+                       spark)
 
 
 def query_trips_by_hour_stream(spark, folder):
-    return _run_to_end(run_trips_by_hour_stream(spark, folder), spark)
+    return _run_to_end(run_trips_by_hour_stream(spark, folder, state_partitions=_parallelism(spark)), spark)
 
 
 # --------------------------------------------------------------------------- reference SQL
