@@ -214,19 +214,42 @@ def customer_order_totals(lines: DataFrame) -> DataFrame:
                .where(F.col("total") != 0))
 
 
+def customer_order_rejects(lines: DataFrame, price_checked: bool = False) -> DataFrame:
+    """Customer and order lines set aside: a key that is not an integer, and,
+    for jobs that sum prices, an order price that is not a decimal number."""
+    customers = X.parse_customers(lines).where(F.col("reason").isNotNull())
+    orders = X.parse_orders(lines)
+    if price_checked:
+        orders = orders.withColumn("reason", F.coalesce(
+            F.col("reason"),
+            F.when(F.col("o_totalprice").isNull(), F.lit("o_totalprice is not a decimal number"))))
+    orders = orders.where(F.col("reason").isNotNull())
+    cols = ["file_name", "line_no", "line", "reason"]
+    return customers.select(*cols).unionByName(orders.select(*cols))
+
+
+def _pipe_job(name: str, lines: DataFrame, result: DataFrame, price_checked: bool,
+              root: str | None) -> JobRun:
+    folder = new_run_folder(_root(lines.sparkSession, root), name)
+    rejected = customer_order_rejects(lines, price_checked)
+    write_table(rejected, join_path(folder, "rejected"))
+    return JobRun(folder, _report(folder, result, single_file=False),
+                  lines.sparkSession.read.parquet(join_path(folder, "rejected")))
+
+
 def run_customer_order_comments_job(lines: DataFrame, root: str | None = None) -> JobRun:
     """Route the lines of the pipe-delimited customer and order files by file
     name (other files are not read), join them, and write the comments beside
-    the customer names as tab-separated text into a new run folder."""
-    folder = new_run_folder(_root(lines.sparkSession, root), "customer_order_comments_job")
-    return JobRun(folder, _report(folder, customer_order_comments(lines), single_file=False))
+    the customer names as tab-separated text into a new run folder; lines with
+    an unreadable key go to ``rejected/``."""
+    return _pipe_job("customer_order_comments_job", lines, customer_order_comments(lines), False, root)
 
 
 def run_customer_order_totals_job(lines: DataFrame, root: str | None = None) -> JobRun:
     """Route the customer and order files by name, total each customer's
-    orders and write the named totals as tab-separated text into a new run folder."""
-    folder = new_run_folder(_root(lines.sparkSession, root), "customer_order_totals_job")
-    return JobRun(folder, _report(folder, customer_order_totals(lines), single_file=False))
+    orders and write the named totals as tab-separated text into a new run
+    folder; unreadable keys and prices go to ``rejected/``."""
+    return _pipe_job("customer_order_totals_job", lines, customer_order_totals(lines), True, root)
 
 
 # --------------------------------------------------------------------------- entry points

@@ -179,3 +179,19 @@ def test_reports_from_real_export_files_equal_the_table_path(spark, sf001, scrat
     assert from_files.result.collect() == from_table.result.collect()
     key = lambda r: (r.file_name, r.line_no)
     assert sorted(from_files.rejected.collect(), key=key) == sorted(from_table.rejected.collect(), key=key)
+
+
+def test_pipe_jobs_set_aside_unreadable_lines(spark, scratch):
+    # made-up customer and order lines, two of them unreadable
+    rows = [("customers_001.tbl", 1, "1|Ann|x|"), ("customers_001.tbl", 2, "one|Bad|x|"),
+            ("orders_001.tbl", 1, "10|1|O|12.50|2024-01-01|1-URGENT|c|0|first|"),
+            ("orders_001.tbl", 2, "11|1|O|abc|2024-01-01|1-URGENT|c|0|second|"),
+            ("readme_001.txt", 1, "1|Ann|x|")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    comments = E.run_customer_order_comments_job(lines, root=scratch)
+    assert sorted(tuple(r) for r in comments.result.collect()) == [(1, "Ann", "first"), (1, "Ann", "second")]
+    assert [(r.file_name, r.line_no) for r in comments.rejected.collect()] == [("customers_001.tbl", 2)]
+    totals = E.run_customer_order_totals_job(lines, root=scratch)
+    assert [(r.c_custkey, r.total) for r in totals.result.collect()] == [(1, decimal.Decimal("12.50"))]
+    assert sorted((r.file_name, r.line_no) for r in totals.rejected.collect()) == \
+        [("customers_001.tbl", 2), ("orders_001.tbl", 2)]
