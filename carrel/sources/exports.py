@@ -163,7 +163,8 @@ def retail_shape_checks() -> list[tuple[Column, str]]:
 
 def parse_retail(lines: DataFrame) -> DataFrame:
     """Typed retail order lines with a ``reason`` for rejects: 21 fields, integer
-    row id and quantity, decimal sales, discount and profit, MM/DD/YYYY dates."""
+    row id and quantity, decimal sales, discount and profit, MM/DD/YYYY dates.
+    Values are typed in one projection and checked in the next."""
     f = retail_fields(lines)
     typed = {
         "row_id": integer_field("row_id"),
@@ -174,21 +175,24 @@ def parse_retail(lines: DataFrame) -> DataFrame:
         "discount": decimal_field("discount", 4, 2),
         "profit": decimal_field("profit", 18, 4),
     }
-    checks = retail_shape_checks() + [
-        (typed["row_id"].isNotNull(), "Row ID is not an integer"),
-        (typed["quantity"].isNotNull(), "Quantity is not an integer"),
-        (typed["sales"].isNotNull(), "Sales is not a decimal number"),
-        (typed["discount"].isNotNull(), "Discount is not a decimal number"),
-        (typed["profit"].isNotNull(), "Profit is not a decimal number"),
-        (typed["order_date"].isNotNull(), "Order Date is not a MM/DD/YYYY date"),
-        (typed["ship_date"].isNotNull(), "Ship Date is not a MM/DD/YYYY date"),
-    ]
     out_cols = ["row_id", "order_id", "order_date", "ship_date", "customer_id", "customer_name",
                 "state", "product_id", "category", "product_name", "sales", "quantity", "discount",
                 "profit"]
-    return f.select("file_name", "line_no",
-                    *[(typed[c] if c in typed else F.col(c)).alias(c) for c in out_cols],
-                    "line", first_failure(checks).alias("reason"))
+    values = f.select("file_name", "line_no", "line", "n_fields", "well_formed",
+                      *[(typed[c] if c in typed else F.col(c)).alias(c) for c in out_cols])
+    def present(c: str) -> Column:
+        return F.col(c).isNotNull()
+
+    checks = retail_shape_checks() + [
+        (present("row_id"), "Row ID is not an integer"),
+        (present("quantity"), "Quantity is not an integer"),
+        (present("sales"), "Sales is not a decimal number"),
+        (present("discount"), "Discount is not a decimal number"),
+        (present("profit"), "Profit is not a decimal number"),
+        (present("order_date"), "Order Date is not a MM/DD/YYYY date"),
+        (present("ship_date"), "Ship Date is not a MM/DD/YYYY date"),
+    ]
+    return values.select("file_name", "line_no", *out_cols, "line", first_failure(checks).alias("reason"))
 
 
 def parse_customers(lines: DataFrame) -> DataFrame:
