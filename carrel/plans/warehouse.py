@@ -161,6 +161,21 @@ def cost_by_zone(asset_costs: DataFrame, zones: DataFrame) -> DataFrame:
     return sort_by_measure(having_nonzero(out, "cost"), "cost", "nom_az")
 
 
+def cost_by_service(asset_costs: DataFrame, services: DataFrame) -> DataFrame:
+    """Total asset cost per service label, largest first: what each service
+    costs to run, to set beside its revenue."""
+    out = dimension_rollup(asset_costs, service_labels(services), "id_service", "nom_service",
+                           [Sum("cout_total", "cost", MONEY_TOTAL)])
+    return sort_by_measure(having_nonzero(out, "cost"), "cost", "nom_service")
+
+
+def revenue_by_zone(billing: DataFrame, zones: DataFrame) -> DataFrame:
+    """Gross revenue per availability-zone label, largest first."""
+    out = dimension_rollup(billing, zone_labels(zones), "id_localisation", "nom_az",
+                           [Sum("total_brut", "revenue", MONEY_TOTAL)])
+    return sort_by_measure(having_nonzero(out, "revenue"), "revenue", "nom_az")
+
+
 def cost_by_month(asset_costs: DataFrame, calendar: DataFrame) -> DataFrame:
     """Total asset cost per month name, years merged, largest first."""
     out = dimension_rollup(asset_costs, month_labels(calendar), "id_date", "mois",
@@ -328,6 +343,14 @@ def query_cost_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     return cost_by_zone(*_t(spark, folder, "asset_costs", "zones"))
 
 
+def query_cost_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    return cost_by_service(*_t(spark, folder, "asset_costs", "services"))
+
+
+def query_revenue_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_by_zone(*_t(spark, folder, "billing", "zones"))
+
+
 def query_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return cost_by_month(*_t(spark, folder, "asset_costs", "calendar"))
 
@@ -480,6 +503,26 @@ HAVING sum(a.cout_total) <> 0
 ORDER BY cost DESC, nom_az
 """
 
+COST_BY_SERVICE_SQL = f"""
+WITH {_SERVICE_LABELS}
+SELECT l.nom_service, CAST(sum(a.cout_total) AS DECIMAL(28,2)) AS cost
+FROM asset_costs a JOIN service_labels l ON a.id_service = l.id_service
+GROUP BY l.nom_service
+HAVING sum(a.cout_total) <> 0
+ORDER BY cost DESC, nom_service
+"""
+
+REVENUE_BY_ZONE_SQL = """
+WITH z AS (
+  SELECT id_localisation, max(rtrim(nom_az)) AS nom_az FROM zones
+  WHERE id_localisation IS NOT NULL AND rtrim(nom_az) <> '' GROUP BY id_localisation)
+SELECT z.nom_az, CAST(sum(b.total_brut) AS DECIMAL(28,2)) AS revenue
+FROM billing b JOIN z ON b.id_localisation = z.id_localisation
+GROUP BY z.nom_az
+HAVING sum(b.total_brut) <> 0
+ORDER BY revenue DESC, nom_az
+"""
+
 COST_BY_MONTH_SQL = """
 WITH m AS (
   SELECT id_date, max(rtrim(mois)) AS mois FROM calendar

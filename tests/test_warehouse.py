@@ -20,6 +20,8 @@ CASES = [
     (W.query_orphan_billing_lines, W.ORPHAN_BILLING_LINES_SQL, False),
     (W.query_billing_repeated_lines, W.BILLING_REPEATED_LINES_SQL, False),
     (W.query_calendar_inconsistent_days, W.CALENDAR_INCONSISTENT_DAYS_SQL, False),
+    (W.query_cost_by_service, W.COST_BY_SERVICE_SQL, True),
+    (W.query_revenue_by_zone, W.REVENUE_BY_ZONE_SQL, True),
 ]
 
 
