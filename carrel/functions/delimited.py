@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-#: A fully quoted CSV field (inner quotes doubled), written without alternation
-#: so that long fields cannot exhaust the regex engine's stack.
-CSV_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+#: A fully quoted CSV field (inner quotes doubled) standing between separators,
+#: written without alternation so that long fields cannot exhaust the regex
+#: engine's stack.  A quote inside an unquoted field is an ordinary character.
+CSV_QUOTED = r'(?:^|(?<=,))"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 #: Options for Spark's CSV parser: double-quote quoting, a doubled quote is one
 #: quote, text kept exactly as written.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
@@ -75,8 +76,8 @@ def csv_field_count(line: str | Column) -> Column:
 
 
 def csv_well_formed(line: str | Column) -> Column:
-    """True when every double quote of the line belongs to a well-formed quoted field."""
-    return ~csv_unquoted_text(line).contains('"')
+    """True unless a field opens a quote that is not closed at the field's end."""
+    return ~csv_unquoted_text(line).rlike('(^|,)"')
 
 
 def csv_record(line: str | Column, names: list[str] | tuple[str, ...]) -> Column:

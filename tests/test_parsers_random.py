@@ -106,3 +106,17 @@ def test_quoted_csv_fields_match_python_csv(spark):
         assert row.well_formed
         if len(fields) == 21:
             assert [row[c] for c in X.RETAIL_FIELDS] == fields, row.line
+
+
+def test_quotes_inside_unquoted_fields_are_text(spark):
+    # made-up lines: quotes inside unquoted fields, and a field whose quote never closes
+    lines = spark.createDataFrame([("superstore_901.csv", 2, 'p,q"r,s"t'),
+                                   ("superstore_901.csv", 3, 'a,"b,c"",d",e'),
+                                   ("superstore_901.csv", 4, 'a,"bc,d')],
+                                  "file_name string, line_no long, line string")
+    rows = {r.line_no: r for r in X.retail_fields(lines).collect()}
+    assert (rows[2].n_fields, rows[2].well_formed) == (3, True)
+    assert [rows[2].row_id, rows[2].order_id, rows[2].order_date] == ["p", 'q"r', 's"t']
+    assert (rows[3].n_fields, rows[3].well_formed) == (3, True)
+    assert [rows[3].row_id, rows[3].order_id, rows[3].order_date] == ["a", 'b,c",d', "e"]
+    assert rows[4].well_formed is False
