@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 #: Runs of the white-space characters that separate tokens.
 WHITESPACE_RUN = "[ \\t\\n\\r\\f\\u000B]+"
 
+#: Letters with case, and the characters that case mapping looks through
+#: (marks, format characters, modifier letters and symbols, apostrophes and
+#: word-internal points): the context of the final-sigma rule.
+_CASED = "[\\p{Lu}\\p{Ll}\\p{Lt}]"
+_CASE_IGNORABLE = "[\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}'.:\\u00B7\\u0387\\u2018\\u2019\\u2024\\uFE52\\uFF07\\uFF0E]"
+#: A capital sigma ending a word: preceded by a cased letter, not followed by one.
+FINAL_SIGMA = f"(?<={_CASED}{_CASE_IGNORABLE}{{0,8}})\u03a3(?!{_CASE_IGNORABLE}*{_CASED})"
+
 #: Any character of Unicode general category P (punctuation: connectors, dashes,
 #: brackets, quotes and other punctuation).  Symbols such as '$' or '+' are not in it.
 PUNCTUATION = "\\p{P}"
@@ -28,10 +36,17 @@ def raw_tokens(text: str | Column) -> Column:
     return F.filter(parts, lambda t: t != "")
 
 
+def full_lower(text: str | Column) -> Column:
+    """Lower case with the full Unicode mapping: Spark's ``lower`` (which maps
+    'İ' to 'i' plus a combining dot) after turning a word-final capital sigma
+    into the final form 'ς', the one context-dependent rule."""
+    return F.lower(F.regexp_replace(_col(text), FINAL_SIGMA, "\u03c2"))
+
+
 def normalized_tokens(text: str | Column, min_len: int = 1) -> Column:
     """Array of normalized tokens: lower-cased (full Unicode mapping), every
     punctuation character turned into a space, split on white space, and kept
     when at least ``min_len`` code points long."""
-    cleaned = F.regexp_replace(F.lower(_col(text)), PUNCTUATION, " ")
+    cleaned = F.regexp_replace(full_lower(text), PUNCTUATION, " ")
     parts = F.split(cleaned, WHITESPACE_RUN, -1)
     return F.filter(parts, lambda t: F.length(t) >= max(min_len, 1))

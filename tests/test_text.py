@@ -125,3 +125,14 @@ def test_jobs_read_text_files_and_write_new_run_folders(spark, sf001, scratch):
         T.run_top_k_words_job(spark, os.path.join(scratch, "missing"), "x", root=out)
     f = T.run_frequent_words_job(spark, corpus, root=out)
     assert sorted(f.result.collect()) == sorted(T.frequent_words(lines).collect())
+
+
+def test_full_lower_case_mapping_matches_python(spark):
+    from carrel.functions.text import full_lower
+    # made-up words: final and inner capital sigma, a sigma alone, a sigma before an
+    # apostrophe and a combining mark, dotted capital I and sharp s
+    words = ["ΣΟΦΟΣ", "ΟΔΟΣ.", "Σ", "ΑΣ1", "ΑΣΑ", "aΣ", "ΑΣ'Α", "ΑΣ́", "İstanbul", "STRAẞE", "ǅemal",
+             "ΣΑΣ ΣΑΣ", "σ", "ΌΣΟΣ"]
+    df = spark.createDataFrame([(w,) for w in words], "v string")
+    got = [r[0] for r in df.select(full_lower("v")).collect()]
+    assert got == [w.lower() for w in words]
