@@ -2,6 +2,8 @@ import glob
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from carrel.plans import text as T
 from carrel.plans import warehouse as W
 from carrel.sources.tables import load_table
 from carrel.streaming import queries as S
-from carrel.streaming.sinks import EpochTable
+from carrel.streaming.sinks import EpochTable, stream_table
 
 
 def _split_table(spark, src_folder, name, order_col, dest_folder, parts):
@@ -82,3 +84,42 @@ def test_replayed_batch_is_not_double_counted(spark, scratch):
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 2)]
     empty = EpochTable(os.path.join(scratch, "none"), ["word"])
     assert empty.read(spark, "word string, n bigint").count() == 0
+
+
+class _FailOnce(EpochTable):
+    """Writes a batch, then fails once on the chosen epoch, as a lost driver would."""
+
+    def __init__(self, path, keys, fail_epoch):
+        super().__init__(path, keys)
+        self.fail_epoch = fail_epoch
+        self.failed = False
+
+    def write_batch(self, batch, batch_id):
+        super().write_batch(batch, batch_id)
+        if batch_id == self.fail_epoch and not self.failed:
+            self.failed = True
+            raise RuntimeError("simulated failure after the write")
+
+
+def test_stream_replays_a_failed_batch_without_double_counting(spark, sf001, scratch):
+    src = os.path.join(scratch, "src")
+    parts = _split_table(spark, sf001, "text_lines", "line_no", src, 3)
+    for p in parts:
+        _arrive(p + ".tmp", p)
+    base = os.path.join(scratch, "job")
+    table, checkpoint = os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    schema = load_table(spark, sf001, "text_lines").schema
+    lines = stream_table(spark, src, "text_lines", schema, max_files_per_trigger=1)
+    failing = _FailOnce(table, ["word"], fail_epoch=1)
+    query = (S.word_counts_stream(lines).writeStream.outputMode("update")
+             .foreachBatch(failing.write_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    lines = stream_table(spark, src, "text_lines", schema, max_files_per_trigger=1)
+    job = S.start(S.word_counts_stream(lines), ["word"], table, checkpoint, S.WORD_COUNT_SCHEMA)
+    job.query.awaitTermination()
+    attempts = glob.glob(os.path.join(table, "epoch=1", "attempt=*"))
+    assert len(attempts) == 2  # the failed batch was written twice
+    got = _rows(job.result(spark), 1)
+    assert got == _rows(T.query_word_count(spark, sf001), 1)
