@@ -51,6 +51,13 @@ class EpochTable:
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+    def snapshot(self, spark: SparkSession, path: str, schema=None) -> str:
+        """Write the current result as a plain table at ``path`` (which must
+        not exist), for readers that want one row per key without epochs."""
+        self.read(spark, schema).write.mode("errorifexists").parquet(path)
+        return path
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None):
     """A streaming scan of table ``name`` of ``folder``.
 

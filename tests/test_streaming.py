@@ -84,6 +84,8 @@ def test_replayed_batch_is_not_double_counted(spark, scratch):
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 2)]
     empty = EpochTable(os.path.join(scratch, "none"), ["word"])
     assert empty.read(spark, "word string, n bigint").count() == 0
+    snap = table.snapshot(spark, os.path.join(scratch, "snapshot"))
+    assert sorted(tuple(r) for r in spark.read.parquet(snap).collect()) == [("a", 5), ("b", 2)]
 
 
 class _FailOnce(EpochTable):
