@@ -1,9 +1,12 @@
 """Approximate most-frequent items with bounded memory (Misra-Gries summaries).
 
 Each task counts the items of its partition and keeps only a summary of at most
-``capacity`` counters: all counts are lowered by the ``capacity + 1``-th largest
-count and non-positive counters dropped.  Summaries of different tasks are then
-added up by an ordinary grouped aggregate.
+``capacity`` counters.  While its exact counts fit a working limit, the summary
+is the ``capacity`` largest exact counts; beyond it, counts are reduced the
+Misra-Gries way (all lowered by the ``capacity + 1``-th largest, non-positive
+counters dropped).  Either way an item left out of a task's summary occurs
+there at most ``n_task / (capacity + 1)`` times.  Summaries of different tasks
+are then added up by an ordinary grouped aggregate.
 
 Guarantees, with ``N`` items in total and summaries of ``capacity`` counters:
 every estimate is at most the true count and at least the true count minus
@@ -22,19 +25,23 @@ from pyspark.sql import functions as F
 SUMMARY_SCHEMA = "item string, n long"
 
 
-def _summarize(capacity: int):
+def _summarize(capacity: int, working_limit: int):
     def summarize(batches):
         import pandas as pd
 
         counts = None
+        reduced = False
         for pdf in batches:
             vc = pdf["item"].value_counts(sort=False)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * capacity:
+            if len(counts) > working_limit:
                 counts = _shrink(counts, capacity)
+                reduced = True
         if counts is None or len(counts) == 0:
             return
-        counts = _shrink(counts, capacity)
+        # exact counts: the top `capacity` of them already meet the bound and never
+        # leave the summary empty; reduced counts need the Misra-Gries step
+        counts = _shrink(counts, capacity) if reduced else counts.nlargest(capacity)
         yield pd.DataFrame({"item": counts.index.astype(str), "n": counts.values.astype("int64")})
 
     return summarize
@@ -50,10 +57,12 @@ def _shrink(counts, capacity: int):
     return reduced[reduced > 0]
 
 
-def heavy_hitters(items: DataFrame, item_col: str, capacity: int = 2000) -> DataFrame:
+def heavy_hitters(items: DataFrame, item_col: str, capacity: int = 2000,
+                  working_limit: int = 50000) -> DataFrame:
     """``(item, n)`` estimates for the frequent values of ``item_col``; each
-    estimate undercounts by at most ``N / (capacity + 1)``."""
+    estimate undercounts by at most ``N / (capacity + 1)``.  A task keeps at
+    most ``working_limit`` exact counters before it starts reducing."""
     summaries = (items.select(F.col(item_col).cast("string").alias("item"))
                       .where(F.col("item").isNotNull())
-                      .mapInPandas(_summarize(capacity), SUMMARY_SCHEMA))
+                      .mapInPandas(_summarize(capacity, max(working_limit, capacity)), SUMMARY_SCHEMA))
     return summaries.groupBy("item").agg(F.sum("n").alias("n"))

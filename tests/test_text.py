@@ -101,9 +101,17 @@ def test_small_capacity_heavy_hitters_bound(spark):
     from carrel.operators.heavy_hitters import heavy_hitters
     items = [("a",)] * 500 + [("b",)] * 300 + [(f"x{i}",) for i in range(400)]
     df = spark.createDataFrame(items, "item string").repartition(4)
-    est = {r.item: r.n for r in heavy_hitters(df, "item", capacity=9).collect()}
     bound = len(items) / 10
-    assert 500 - bound <= est["a"] <= 500 and 300 - bound <= est["b"] <= 300
+    for limit in (9, 50000):  # reduced while counting, or exact counts cut at the end
+        est = {r.item: r.n for r in heavy_hitters(df, "item", capacity=9, working_limit=limit).collect()}
+        assert 500 - bound <= est["a"] <= 500 and 300 - bound <= est["b"] <= 300
+
+
+def test_approximate_top_k_lists_k_words_even_when_counts_are_flat(spark):
+    # made-up corpus where every token occurs once
+    df = spark.createDataFrame([(" ".join(f"w{i}_{j}" for j in range(50)),) for i in range(40)],
+                               "value string").repartition(4)
+    assert T.top_k_words_approx(df, 10).count() == 10
 
 
 def test_jobs_read_text_files_and_write_new_run_folders(spark, sf001, scratch):
