@@ -106,9 +106,10 @@ def top_k_words_approx(lines: DataFrame, k: int = 10, text: str = "value",
     Estimates undercount by at most ``N / (capacity + 1)`` for ``N`` tokens
     (0.05% of N with the default), so every word whose count clears the k-th
     by more than twice that bound is listed."""
-    est = heavy_hitters(tokens(lines, text), "word", capacity)
+    k = validate_k(k)
+    est = heavy_hitters(tokens(lines, text), "word", max(capacity, 2 * k))
     est = est.select(F.col("item").alias("word"), F.col("n").cast("bigint").alias("n"))
-    return top_k(est, validate_k(k), _word_order())
+    return top_k(est, k, _word_order())
 
 
 # --------------------------------------------------------------------------- jobs over text files
