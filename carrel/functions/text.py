@@ -19,7 +19,7 @@ WHITESPACE_RUN = "[ \\t\\n\\r\\f\\u000B]+"
 _CASED = "[\\p{Lu}\\p{Ll}\\p{Lt}]"
 _CASE_IGNORABLE = "[\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}'.:\\u00B7\\u0387\\u2018\\u2019\\u2024\\uFE52\\uFF07\\uFF0E]"
 #: A capital sigma ending a word: preceded by a cased letter, not followed by one.
-FINAL_SIGMA = f"(?<={_CASED}{_CASE_IGNORABLE}{{0,8}})\u03a3(?!{_CASE_IGNORABLE}*{_CASED})"
+FINAL_SIGMA = f"\u03a3(?<={_CASED}{_CASE_IGNORABLE}{{0,8}}\u03a3)(?!{_CASE_IGNORABLE}*{_CASED})"
 
 #: Any character of Unicode general category P (punctuation: connectors, dashes,
 #: brackets, quotes and other punctuation).  Symbols such as '$' or '+' are not in it.
@@ -39,8 +39,11 @@ def raw_tokens(text: str | Column) -> Column:
 def full_lower(text: str | Column) -> Column:
     """Lower case with the full Unicode mapping: Spark's ``lower`` (which maps
     'İ' to 'i' plus a combining dot) after turning a word-final capital sigma
-    into the final form 'ς', the one context-dependent rule."""
-    return F.lower(F.regexp_replace(_col(text), FINAL_SIGMA, "\u03c2"))
+    into the final form 'ς', the one context-dependent rule.  The pattern runs
+    only on lines that contain a capital sigma."""
+    c = _col(text)
+    with_final = F.when(c.contains("\u03a3"), F.regexp_replace(c, FINAL_SIGMA, "\u03c2")).otherwise(c)
+    return F.lower(with_final)
 
 
 def normalized_tokens(text: str | Column, min_len: int = 1) -> Column:
