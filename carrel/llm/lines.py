@@ -9,8 +9,9 @@ there are compared by a bit-parallel edit distance on the diagonals within reach
 
 Close lines and chains of them form a class.  The first line of a class, by document
 id and place, stays; the others are removed.  With ``spread`` above 0, only lines that
-stand between changing neighbours are removed: the class needs that many different
-neighbours per occurrence, which tells boilerplate from the lines of copied documents.
+stand between changing neighbours are removed: more than that share of a class's
+occurrences must differ in the line before, and as many in the line after.  This
+tells boilerplate from the lines of copied documents, which keep their order.
 
 Lines under ``near_bytes`` bytes match only when equal.  Lines without a word are never
 removed.  Null and empty texts have no lines to remove.  Repeated rows are later copies
@@ -182,17 +183,18 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
                   .withColumn("row", F.monotonically_increasing_id()), "lines")
     near = close_lines(source.select("text"), edits, near_bytes)
     places = (texts.select("id", "row", F.posexplode("lines").alias("place", "line"), "lines").where("line != 0")
-              .select("id", "row", "place", "line", F.get("lines", F.col("place") - 1).alias("before"),
-                      F.get("lines", F.col("place") + 1).alias("after"))
+              # a text's edge is a neighbour that no other text has
+              .select("id", "row", "place", "line", F.coalesce(F.get("lines", F.col("place") - 1), "row").alias("before"),
+                      F.coalesce(F.get("lines", F.col("place") + 1), "row").alias("after"))
               .join(near.withColumnRenamed("node", "line"), "line", "left")
               .withColumn("class", F.coalesce("component", "line")))
     places = stage(places.select("id", "row", "place", "class", "before", "after"), "places")
     classes = places.groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("id", "row", "place")).alias("first")).where("n > 1")
     if spread > 0:
-        around = [places.groupBy("class", side).agg(F.lit(1).alias("one")).groupBy("class").agg(F.count("*").alias(side))
+        around = [places.select("class", side).distinct().groupBy("class").agg(F.count("*").alias(side))
                   for side in ("before", "after")]
         classes = (classes.join(around[0], "class").join(around[1], "class")
-                   .where(F.greatest("before", "after") >= spread * F.col("n")).drop("before", "after"))
+                   .where(F.least("before", "after") > spread * F.col("n")).drop("before", "after"))
     later = (places.join(classes, "class")
              .where((F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place")))
              .groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("removed")))
@@ -202,6 +204,15 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))
 
 
+def without_lines(docs: DataFrame, removed: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents (of unique ids) without the lines that ``removed`` numbers."""
+    lists = removed.where("n_removed > 0").select(F.col(id_column).alias("_id"), F.col("removed").alias("_removed"))
+    lines = F.filter(F.split(docs[text_column], "\n", -1), lambda line, i: ~F.array_contains("_removed", i))
+    return (docs.join(lists, docs[id_column] == F.col("_id"), "left")
+            .withColumn(text_column, F.when(F.col("_removed").isNull(), docs[text_column]).otherwise(F.array_join(lines, "\n")))
+            .drop("_id", "_removed"))
+
+
 def query_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every document that an earlier line of the corpus repeats."""
     return repeated_lines(load_table(spark, folder, "documents"))
