@@ -5,7 +5,10 @@ join.  A line is split into ``edits`` + 1 segments of nearly equal length; of tw
 lines, at least one segment of the shorter stands in the longer, at most ``edits``
 places away.  So every line looks up its own segments and the few substrings at which a
 segment of an equally long or slightly shorter line could stand.  Lines that meet
-there are compared by a bit-parallel edit distance on the diagonals within reach.
+there are compared by a bit-parallel edit distance on the diagonals within reach: first
+each with one line of its place, then what is still apart.  For one edit, the latter are
+matched by what is left of a line around a gap, so templates with changing numbers
+cost no pairs; with more edits allowed, they are compared pair by pair.
 
 Close lines and chains of them form a class.  The first line of a class, by document
 id and place, stays; the others are removed.  With ``spread`` above 0, only lines that
@@ -66,6 +69,22 @@ def segment_keys(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray, edits
                     yield own, mix(keys + whole[fits].astype(np.uint64) * np.uint64(64) + np.uint64(nth))
 
 
+def gap_keys(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray, step: int):
+    """Yield (numbers of lines, keys): each line around a gap at every ``step`` places.
+
+    Lines one edit apart share a key.  With a step of 1 the gap holds only the edited
+    byte, or nothing in the shorter line, so lines that share a key are one edit apart."""
+    length = ends - starts
+    for shorter in (0, 1):
+        whole = length - shorter
+        gaps = np.maximum(whole // step + 1, 0)
+        own = np.repeat(np.arange(len(starts)), gaps)
+        at = (np.arange(len(own)) - np.repeat(np.cumsum(gaps) - gaps, gaps)) * step
+        after = np.minimum(at + (step if step > 1 else 0), whole[own]) + shorter
+        before = hasher.spans(starts[own], starts[own] + at)
+        yield own, mix(mix(before + at.astype(np.uint64)) + mix(hasher.spans(starts[own] + after, ends[own]) + whole[own].astype(np.uint64)))
+
+
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
     """Whether each pair is at most ``edits`` insertions, deletions and substitutions apart.
 
@@ -154,6 +173,8 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int) -> DataFrame:
     apart = (met.select("key", "line").join(known.withColumnRenamed("node", "line"), "line", "left")
              .withColumn("component", F.coalesce("component", "line")).join(bodies.select("line", "size"), "line"))
     several = apart.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other").select("key")
+    if edits == 1:
+        return connected_components(links.unionByName(_around_gaps(bodies, apart.join(several, "key").select("line").distinct())))
     apart = stage(apart.join(several, "key"), "apart")
     rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
                                   & (F.abs(F.col("a.size") - F.col("b.size")) <= edits))
@@ -161,6 +182,24 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int) -> DataFrame:
     return connected_components(links.unionByName(verified(rest)))
 
 
+def _around_gaps(bodies: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join those of the ``lines`` that are one edit apart.  Wide gaps
+    first leave out lines that have no partner."""
+    for step in (32, 1):
+
+        def keys_of(batches, step=step):
+            for batch in batches:
+                for low, _, data, offsets in text_chunks(batch.column(1), limit=1 << 16):
+                    for own, keys in gap_keys(SpanHasher(data), offsets[:-1], offsets[1:], step):
+                        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own + low)), pa.array(keys.view(np.int64))], ["line", "key"])
+
+        keys = stage(bodies.select("line", "body").join(lines, "line").mapInArrow(keys_of, "line bigint, key bigint"), "gaps")
+        shared = keys.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
+        met = keys.join(shared.select("key", "first"), "key")
+        lines = met.select("line").distinct()
+    return met.where("line != first").select(F.col("line").alias("a"), F.col("first").alias("b")).distinct()
+
+
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", edits: int = 1,
                    near_bytes: int = 30, spread: float = 0.0) -> DataFrame:
     """One row per document: the id, ``n_lines``, ``n_removed`` and ``removed``, the numbers
