@@ -43,7 +43,7 @@ def main(argv=None) -> None:
     module_name, _, func_name = args.query.rpartition(".")
     query = getattr(importlib.import_module(module_name), func_name)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(args.master or "local[*]", app_name=f"carrel {func_name}")
+    spark = build_session(args.master, app_name=f"carrel {func_name}")
     df = query(spark, args.folder, **{k: _value(v) for k, v in params.items()})
     if args.out:
         if args.format == "tsv":

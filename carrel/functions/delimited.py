@@ -42,26 +42,23 @@ def integer_field(text: str | Column) -> Column:
 
 
 def decimal_field(text: str | Column, precision: int, scale: int) -> Column:
-    """The text as ``decimal(precision, scale)``, or null when it is not a plain
-    decimal number or has more fraction digits than ``scale``."""
+    """The text as ``decimal(precision, scale)``, rounded to it, or null when it is not a
+    plain decimal number."""
     t = _col(text)
-    frac = F.regexp_extract(t, r"\.([0-9]*)$", 1)
-    fits = F.length(frac) <= scale
-    return F.when(t.rlike(DECIMAL_TEXT) & fits, t.try_cast(f"decimal({precision},{scale})"))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(f"decimal({precision},{scale})"))
 
 
 def decimal_comma_amount(int_part: str | Column, frac_part: str | Column,
                          scale: int, precision: int = 18) -> Column:
     """An amount written with a decimal comma and therefore split into two
     fields: ``int_part`` (digits, possibly empty, possibly a leading '-') and
-    ``frac_part`` (digits).  ``,79`` is 0.79 and ``-,83`` is -0.83.  Null when
-    either part is not digits or the fraction is longer than ``scale``.
+    ``frac_part`` (digits).  ``,79`` is 0.79 and ``-,83`` is -0.83.  Longer fractions
+    are rounded to ``scale``.  Null when either part is not digits.
 
     The two parts are glued with a point and checked by one pattern; the
     decimal cast reads an empty integer part as zero."""
     text = F.concat(_col(int_part), F.lit("."), _col(frac_part))
-    shape = r"^-?[0-9]*\.[0-9]{1,%d}$" % scale
-    return F.when(text.rlike(shape), text.try_cast(f"decimal({precision},{scale})"))
+    return F.when(text.rlike(r"^-?[0-9]*\.[0-9]+$"), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def csv_unquoted_text(line: str | Column) -> Column:

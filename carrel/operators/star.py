@@ -65,7 +65,7 @@ def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]], shares: dict[s
             dcell = dcell + F.col(axis) * strides[j]
         axes = [f"_axis{j}" for j in range(len(sizes)) if j != i]
         copies = dim.withColumn(CELL, dcell).drop(*axes).repartition(n_cells, CELL)
-        out = out.join(copies.hint("shuffle_hash"), [CELL, key], "inner")
+        out = out.join(copies, [CELL, key], "inner")
 
     out = out.drop(CELL)
     for dim, key in rest:

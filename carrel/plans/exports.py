@@ -2,14 +2,13 @@
 
 Every job writes into a new run folder (``carrel.sources.sinks``):
 
-* ``lines/status=accepted`` - the typed rows of the accepted lines (a typed table),
-* ``lines/status=rejected`` - the quarantine: file_name, line_no, line and reason,
-* ``report/``               - the result as tab-separated text; small reports
-  are delivered as one file in row order.
+* ``lines/``  - the columns that the job uses of every parsed line; where ``reason`` is
+  set, the line was rejected and is kept with its file name and number,
+* ``result/`` - the result as a typed table,
+* ``report/`` - the same as tab-separated text; small reports are one file in row order.
 
-The parse runs once: the partitioned write splits accepted and rejected lines
-in a single pass over the input, and the report is computed from the typed
-table, so the raw text is never read twice.
+Each step runs once: the report is computed from the staged lines, and both its text
+and what callers get come from the result table.
 
 ``run_*`` functions take a lines DataFrame and an output root and return a
 ``JobRun``.  ``query_*`` functions take a data folder, run the job under the
@@ -29,7 +28,7 @@ from carrel.operators.relational import Sum, dimension_rollup, having_nonzero, s
 from carrel.plans import warehouse
 from carrel.session import join_path, output_root
 from carrel.sources import exports as X
-from carrel.sources.sinks import new_run_folder, write_table, write_tsv
+from carrel.sources.sinks import in_one_file, new_run_folder, write_table, write_tsv
 from carrel.sources.tables import load_table
 
 
@@ -41,25 +40,30 @@ class JobRun:
     rejected: DataFrame | None = None
 
 
-def stage_lines(parsed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write parsed lines once, partitioned into accepted and rejected, and
+def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    path = join_path(folder, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_lines(parsed: DataFrame, folder: str, columns: tuple[str, ...] = (),
+                name: str = "lines") -> tuple[DataFrame, DataFrame]:
+    """Write parsed lines once, with only ``columns`` of their values (all by default), and
     return ``(accepted typed rows, rejected lines)`` read back from the folder.
     The raw line is kept only for rejected lines."""
-    spark = parsed.sparkSession
-    accepted = F.col("reason").isNull()
-    staged = (parsed.withColumn("line", F.when(accepted, F.lit(None).cast("string")).otherwise(F.col("line")))
-                    .withColumn("status", F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected"))))
-    path = join_path(folder, "lines")
-    write_table(staged, path, partition_by=["status"])
-    back = spark.read.parquet(path)
-    good = back.where(F.col("status") == "accepted").drop("status", "line", "reason")
-    bad = back.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
-    return good, bad
+    where = ["file_name", "line_no", "line", "reason"]
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    values = columns or [c for c in parsed.columns if c not in where]
+    back = _stored(parsed.select("file_name", "line_no", *values, line, "reason"), folder, name)
+    good = back.where(F.col("reason").isNull()).drop("line", "reason", *(() if not columns else ("file_name", "line_no")))
+    return good, back.where(F.col("reason").isNotNull()).select(*where)
 
 
-def _report(folder: str, result: DataFrame, single_file: bool) -> DataFrame:
-    write_tsv(result, join_path(folder, "report"), single_file=single_file)
-    return result
+def store_report(folder: str, result: DataFrame, order: list | None = None) -> DataFrame:
+    """Store the result, write its text, and return the stored rows."""
+    stored = _stored(in_one_file(result, order) if order else result, folder, "result")
+    write_tsv(stored, join_path(folder, "report"), single_file=bool(order))
+    return stored
 
 
 def _root(spark: SparkSession, root: str | None) -> str:
@@ -91,42 +95,45 @@ def run_load_retail_export(lines: DataFrame, root: str | None = None) -> JobRun:
 
 # --------------------------------------------------------------------------- warehouse reports
 
-def _warehouse_report(name: str, spec, lines: DataFrame, build, root: str | None) -> JobRun:
+def _warehouse_report(name: str, spec, lines: DataFrame, columns: tuple[str, ...], build, root: str | None) -> JobRun:
+    """Stage the ``columns`` of the accepted lines and report on them, largest value first."""
     folder = new_run_folder(_root(lines.sparkSession, root), name)
-    good, bad = stage_lines(X.parse_decimal_comma(lines, spec), folder)
-    return JobRun(folder, _report(folder, build(good), single_file=True), bad)
+    good, bad = stage_lines(X.parse_decimal_comma(lines, spec), folder, columns)
+    result = build(good)
+    label, value = result.columns
+    return JobRun(folder, store_report(folder, result, [F.col(value).desc(), F.col(label)]), bad)
 
 
 def run_revenue_by_service_report(lines: DataFrame, services: DataFrame, root: str | None = None) -> JobRun:
     """Revenue per service label from the billing export, largest first."""
     return _warehouse_report("revenue_by_service_report", X.BILLING_EXPORT, lines,
-                             lambda b: warehouse.revenue_by_service(b, services), root)
+                             ("id_service", "total_brut"), lambda b: warehouse.revenue_by_service(b, services), root)
 
 
 def run_revenue_by_country_report(lines: DataFrame, user_versions: DataFrame,
                                   root: str | None = None) -> JobRun:
     """Revenue per current country of active accounts from the billing export."""
     return _warehouse_report("revenue_by_country_report", X.BILLING_EXPORT, lines,
-                             lambda b: warehouse.revenue_by_country(b, user_versions), root)
+                             ("id_utilisateur", "total_brut"), lambda b: warehouse.revenue_by_country(b, user_versions), root)
 
 
 def run_billing_lines_by_service_report(lines: DataFrame, services: DataFrame,
                                         root: str | None = None) -> JobRun:
     """Accepted billing lines per service label from the billing export."""
     return _warehouse_report("billing_lines_by_service_report", X.BILLING_EXPORT, lines,
-                             lambda b: warehouse.billing_lines_by_service(b, services), root)
+                             ("id_service",), lambda b: warehouse.billing_lines_by_service(b, services), root)
 
 
 def run_cost_by_zone_report(lines: DataFrame, zones: DataFrame, root: str | None = None) -> JobRun:
     """Asset cost per availability-zone label from the asset export."""
     return _warehouse_report("cost_by_zone_report", X.ASSET_EXPORT, lines,
-                             lambda a: warehouse.cost_by_zone(a, zones), root)
+                             ("id_localisation", "cout_total"), lambda a: warehouse.cost_by_zone(a, zones), root)
 
 
 def run_cost_by_month_report(lines: DataFrame, calendar: DataFrame, root: str | None = None) -> JobRun:
     """Asset cost per month name (years merged) from the asset export."""
     return _warehouse_report("cost_by_month_report", X.ASSET_EXPORT, lines,
-                             lambda a: warehouse.cost_by_month(a, calendar), root)
+                             ("id_date", "cout_total"), lambda a: warehouse.cost_by_month(a, calendar), root)
 
 
 def revenue_by_service_truncated(lines: DataFrame, services: DataFrame) -> DataFrame:
@@ -148,15 +155,15 @@ def revenue_by_service_truncated(lines: DataFrame, services: DataFrame) -> DataF
 
 # --------------------------------------------------------------------------- retail jobs
 
-def _retail_job(name: str, lines: DataFrame, extra_checks, build, root: str | None) -> JobRun:
+def _retail_job(name: str, lines: DataFrame, columns: tuple[str, ...], extra_checks, build, root: str | None) -> JobRun:
     """Parse the retail export with the job's own acceptance checks, stage the
     lines, and write ``build`` of the accepted lines as the report."""
     fields = X.retail_fields(lines)
     checks = X.retail_shape_checks() + extra_checks
     parsed = fields.select("*", X.first_failure(checks).alias("reason")).drop("n_fields", "well_formed")
     folder = new_run_folder(_root(lines.sparkSession, root), name)
-    good, bad = stage_lines(parsed, folder)
-    return JobRun(folder, _report(folder, build(good), single_file=False), bad)
+    good, bad = stage_lines(parsed, folder, columns)
+    return JobRun(folder, store_report(folder, build(good)), bad)
 
 
 def run_order_quantities_job(lines: DataFrame, root: str | None = None) -> JobRun:
@@ -167,7 +174,7 @@ def run_order_quantities_job(lines: DataFrame, root: str | None = None) -> JobRu
         return (good.groupBy("order_id")
                     .agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"),
                          F.sum(integer_field("quantity")).cast("bigint").alias("quantity")))
-    return _retail_job("order_quantities_job", lines, [(qty.isNotNull(), "Quantity is not an integer")],
+    return _retail_job("order_quantities_job", lines, ("order_id", "quantity"), [(qty.isNotNull(), "Quantity is not an integer")],
                        build, root)
 
 
@@ -175,7 +182,7 @@ def run_distinct_customers_job(lines: DataFrame, root: str | None = None) -> Job
     """One row per customer id with the least of its names, from the retail export."""
     def build(good):
         return good.groupBy("customer_id").agg(F.min("customer_name").alias("customer_name"))
-    return _retail_job("distinct_customers_job", lines, [], build, root)
+    return _retail_job("distinct_customers_job", lines, ("customer_id", "customer_name"), [], build, root)
 
 
 def run_sales_by_customer_name_job(lines: DataFrame, root: str | None = None) -> JobRun:
@@ -185,71 +192,54 @@ def run_sales_by_customer_name_job(lines: DataFrame, root: str | None = None) ->
     def build(good):
         return (good.groupBy("customer_name")
                     .agg(F.sum(decimal_field("sales", 18, 4)).cast("decimal(28,4)").alias("sales")))
-    return _retail_job("sales_by_customer_name_job", lines,
+    return _retail_job("sales_by_customer_name_job", lines, ("customer_name", "sales"),
                        [(sales.isNotNull(), "Sales is not a decimal number")], build, root)
 
 
 # --------------------------------------------------------------------------- customer and order files
 
-def customer_order_comments(lines: DataFrame) -> DataFrame:
+def customer_order_comments(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order line's comment beside its customer's name (orders of unknown
     customers left out; repeated order lines stay repeated)."""
-    customers = X.one_customer_per_key(X.parse_customers(lines))
-    orders = (X.parse_orders(lines).where(F.col("reason").isNull())
-                                   .select(F.col("o_custkey").alias("c_custkey"), "o_comment"))
-    return orders.join(customers, "c_custkey", "inner").select("c_custkey", "c_name", "o_comment")
-
-
-def customer_order_totals(lines: DataFrame) -> DataFrame:
-    """Exact order total per customer key with its name; orders whose price is
-    not a decimal number are rejected, zero totals dropped.  Orders are summed
-    per key before the join, so a customer with many orders is one row there."""
-    customers = X.one_customer_per_key(X.parse_customers(lines))
-    orders = (X.parse_orders(lines)
-               .where(F.col("reason").isNull() & F.col("o_totalprice").isNotNull())
-               .groupBy(F.col("o_custkey").alias("c_custkey"))
-               .agg(F.sum("o_totalprice").alias("total")))
-    out = orders.join(customers, "c_custkey", "inner")
-    return (out.select("c_custkey", "c_name", F.col("total").cast("decimal(28,2)").alias("total"))
-               .where(F.col("total") != 0))
-
-
-def customer_order_rejects(lines: DataFrame, price_checked: bool = False) -> DataFrame:
-    """Customer and order lines set aside: a key that is not an integer, and,
-    for jobs that sum prices, an order price that is not a decimal number."""
-    customers = X.parse_customers(lines).where(F.col("reason").isNotNull())
-    orders = X.parse_orders(lines)
-    if price_checked:
-        orders = orders.withColumn("reason", F.coalesce(
-            F.col("reason"),
-            F.when(F.col("o_totalprice").isNull(), F.lit("o_totalprice is not a decimal number"))))
-    orders = orders.where(F.col("reason").isNotNull())
-    cols = ["file_name", "line_no", "line", "reason"]
-    return customers.select(*cols).unionByName(orders.select(*cols))
+    return (orders.select(F.col("o_custkey").alias("c_custkey"), "o_comment")
+            .join(X.one_customer_per_key(customers), "c_custkey").select("c_custkey", "c_name", "o_comment"))
 
 
-def _pipe_job(name: str, lines: DataFrame, result: DataFrame, price_checked: bool,
-              root: str | None) -> JobRun:
+def customer_order_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Exact order total per customer key with its name, zero totals dropped.  Orders are
+    summed per key before the join, so a customer with many orders is one row there."""
+    totals = (orders.where(F.col("o_totalprice").isNotNull())
+              .groupBy(F.col("o_custkey").alias("c_custkey")).agg(F.sum("o_totalprice").alias("total")))
+    return (totals.join(X.one_customer_per_key(customers), "c_custkey")
+            .select("c_custkey", "c_name", F.col("total").cast("decimal(28,2)").alias("total")).where(F.col("total") != 0))
+
+
+def _pipe_job(name: str, lines: DataFrame, used: str, build, root: str | None) -> JobRun:
+    """Stage the readable customer and order lines (of these, the key and the ``used``
+    column), and report on them.  A job that sums prices rejects unreadable ones."""
     folder = new_run_folder(_root(lines.sparkSession, root), name)
-    rejected = customer_order_rejects(lines, price_checked)
-    write_table(rejected, join_path(folder, "rejected"))
-    return JobRun(folder, _report(folder, result, single_file=False),
-                  lines.sparkSession.read.parquet(join_path(folder, "rejected")))
+    orders = X.parse_orders(lines)
+    if used == "o_totalprice":
+        unreadable = F.when(F.col(used).isNull(), F.lit("o_totalprice is not a decimal number"))
+        orders = orders.withColumn("reason", F.coalesce("reason", unreadable))
+    customers, bad_customers = stage_lines(X.parse_customers(lines), folder, ("c_custkey", "c_name"), "customers")
+    orders, bad_orders = stage_lines(orders, folder, ("o_custkey", used), "orders")
+    return JobRun(folder, store_report(folder, build(customers, orders)), bad_customers.unionByName(bad_orders))
 
 
 def run_customer_order_comments_job(lines: DataFrame, root: str | None = None) -> JobRun:
     """Route the lines of the pipe-delimited customer and order files by file
     name (other files are not read), join them, and write the comments beside
     the customer names as tab-separated text into a new run folder; lines with
-    an unreadable key go to ``rejected/``."""
-    return _pipe_job("customer_order_comments_job", lines, customer_order_comments(lines), False, root)
+    an unreadable key are set aside."""
+    return _pipe_job("customer_order_comments_job", lines, "o_comment", customer_order_comments, root)
 
 
 def run_customer_order_totals_job(lines: DataFrame, root: str | None = None) -> JobRun:
     """Route the customer and order files by name, total each customer's
     orders and write the named totals as tab-separated text into a new run
-    folder; unreadable keys and prices go to ``rejected/``."""
-    return _pipe_job("customer_order_totals_job", lines, customer_order_totals(lines), True, root)
+    folder; unreadable keys and prices are set aside."""
+    return _pipe_job("customer_order_totals_job", lines, "o_totalprice", customer_order_totals, root)
 
 
 # --------------------------------------------------------------------------- entry points

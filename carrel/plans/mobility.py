@@ -29,7 +29,7 @@ def normalized_departures(departures: DataFrame) -> DataFrame:
         F.upper(F.trim("station")).alias("station"),
         F.lower(F.trim("mode")).alias("mode"),
         "route", "service_day",
-        F.split(F.col("departure_time"), ":").getItem(0).cast("int").alias("hour"))
+        F.split(F.col("departure_time"), ":").getItem(0).try_cast("int").alias("hour"))
 
 
 def _mode_counts() -> list[Column]:
@@ -73,8 +73,7 @@ def top_stations(departures: DataFrame, mode: str | None = None, k: int = 10) ->
     """The k stations with the most departures of ``mode`` ('tram', 'bus', or
     None for both), ties broken by station name."""
     d = normalized_departures(departures)
-    if mode is not None:
-        d = d.where(F.col("mode") == mode)
+    d = d.where(F.col("mode").isin("tram", "bus") if mode is None else F.col("mode") == mode)
     counts = d.groupBy("station").agg(F.count(F.lit(1)).cast("bigint").alias("n_departures"))
     return top_k(counts, k, [F.col("n_departures").desc(), F.col("station").asc()])
 

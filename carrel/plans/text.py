@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.text import normalized_tokens, raw_tokens
-from carrel.operators.heavy_hitters import heavy_hitters
 from carrel.operators.relational import having_min_count, top_k
-from carrel.plans.exports import JobRun
-from carrel.session import join_path, output_root
+from carrel.plans.exports import JobRun, store_report
+from carrel.session import output_root
 from carrel.sources.files import read_lines
-from carrel.sources.sinks import new_run_folder, write_tsv
+from carrel.sources.sinks import new_run_folder
 from carrel.sources.tables import load_table
 
 
@@ -99,17 +98,22 @@ def distinct_words_approx(lines: DataFrame, text: str = "value", rsd: float = 0.
                     F.approx_count_distinct("word", rsd).cast("bigint").alias("n_distinct"))
 
 
-def top_k_words_approx(lines: DataFrame, k: int = 10, text: str = "value",
-                       capacity: int = 2000) -> DataFrame:
-    """Approximate ``k`` most frequent raw tokens with bounded memory per task.
+def top_k_words_approx(lines: DataFrame, k: int = 10, text: str = "value", tracked: int = 10_000) -> DataFrame:
+    """Approximate ``k`` most frequent raw tokens, from Spark's frequent-items sketch with
+    ``tracked`` places.
 
-    Estimates undercount by at most ``N / (capacity + 1)`` for ``N`` tokens
-    (0.05% of N with the default), so every word whose count clears the k-th
-    by more than twice that bound is listed."""
+    The sketch leaves out words that it cannot tell from rare ones.  If that makes fewer
+    than ``k``, other words of the corpus follow with count 1; their true counts
+    lie within the sketch's error.  They are the least words of ``2 * k`` hash classes,
+    found in the same pass."""
     k = validate_k(k)
-    est = heavy_hitters(tokens(lines, text), "word", max(capacity, 2 * k))
-    est = est.select(F.col("item").alias("word"), F.col("n").cast("bigint").alias("n"))
-    return top_k(est, k, _word_order())
+    words = tokens(lines, text)
+    own_class = F.pmod(F.xxhash64("word"), F.lit(2 * k))
+    found = words.agg(F.expr(f"approx_top_k(word, {k}, {max(tracked, 4 * k)})").alias("frequent"),
+                      F.array_compact(F.array(*[F.min(F.when(own_class == i, F.col("word"))) for i in range(2 * k)])).alias("others"))
+    listed = F.concat(F.transform("frequent", lambda f: F.struct(f["item"].alias("word"), f["count"].alias("n"))),
+                      F.transform("others", lambda w: F.struct(w.alias("word"), F.lit(1).cast("bigint").alias("n"))))
+    return top_k(found.select(F.inline(listed)).groupBy("word").agg(F.max("n").alias("n")), k, _word_order())
 
 
 # --------------------------------------------------------------------------- jobs over text files
@@ -120,8 +124,7 @@ def run_frequent_words_job(spark: SparkSession, paths, root: str | None = None,
     tab-separated text into a new run folder."""
     folder = new_run_folder(root or output_root(spark), "frequent_words_job")
     result = frequent_words(read_lines(spark, paths), "value", min_len, min_count)
-    write_tsv(result, join_path(folder, "report"))
-    return JobRun(folder, result)
+    return JobRun(folder, store_report(folder, result))
 
 
 def run_top_k_words_job(spark: SparkSession, paths, k=10, root: str | None = None) -> JobRun:
@@ -130,8 +133,7 @@ def run_top_k_words_job(spark: SparkSession, paths, k=10, root: str | None = Non
     k = validate_k(k)
     folder = new_run_folder(root or output_root(spark), "top_k_words_job")
     result = top_k_words(read_lines(spark, paths), k)
-    write_tsv(result, join_path(folder, "report"), single_file=True)
-    return JobRun(folder, result)
+    return JobRun(folder, store_report(folder, result, _word_order()))
 
 
 # --------------------------------------------------------------------------- entry points

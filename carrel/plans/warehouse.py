@@ -24,6 +24,7 @@ from carrel.functions.labels import (current_countries, month_labels, present, s
 from carrel.operators.relational import (Count, Sum, dimension_rollup, having_nonzero,
                                          sort_by_measure)
 from carrel.operators.star import star_join
+from carrel.session import sibling_session
 from carrel.sources.tables import load_table
 
 MONEY_TOTAL = "decimal(28,2)"
@@ -379,6 +380,8 @@ def query_asset_cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def query_billing_star_join(spark: SparkSession, folder: str, shares: dict[str, int] | None = None) -> DataFrame:
     """The star join on the default 5 x 3 grid, spread so that the grid has at
     least as many cells as the session's shuffle partitions."""
+    # the setting lets all joins in a cell use the one shuffle of the fact table
+    spark = sibling_session(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
     shares = dict(DEFAULT_SHARES if shares is None else shares)
     cells = 1
     for v in shares.values():

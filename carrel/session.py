@@ -39,10 +39,13 @@ RECOMMENDED_CONF = {
 OUTPUT_DIR_CONF = "carrel.output.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "carrel",
+def build_session(master: str | None = None, app_name: str = "carrel",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the recommended settings.  Without a ``master``,
+    the one given to ``spark-submit`` holds."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
@@ -52,22 +55,32 @@ def build_session(master: str = "local[*]", app_name: str = "carrel",
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session on the same cluster with the caller's SQL settings, changed by ``settings``."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` from the session (or the directory already
-    set on the SparkContext).  If neither is set, a private folder is created
-    and registered, which is what happens in local runs and tests.
+    set on the SparkContext).  If neither is set, a local session gets a private
+    folder; on a cluster, whose machines would not share it, this is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warnings.warn("spark.checkpoint.dir is not set; using a private local folder, "
                       "which only suits single-machine runs", stacklevel=2)
         root = tempfile.mkdtemp(prefix="carrel-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

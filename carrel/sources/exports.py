@@ -217,6 +217,5 @@ def parse_orders(lines: DataFrame) -> DataFrame:
 
 
 def one_customer_per_key(customers: DataFrame) -> DataFrame:
-    """Accepted customer lines reduced to one row per key with the greatest name."""
-    return (customers.where(F.col("reason").isNull())
-                     .groupBy("c_custkey").agg(F.max("c_name").alias("c_name")))
+    """Customer lines reduced to one row per key with the greatest name."""
+    return customers.groupBy("c_custkey").agg(F.max("c_name").alias("c_name"))

@@ -22,11 +22,15 @@ def new_run_folder(root: str, job: str) -> str:
     return join_path(root, job, f"run-{new_run_id()}")
 
 
+def in_one_file(df: DataFrame, order: list) -> DataFrame:
+    """``df`` in one partition, sorted by ``order`` there; for results that are small by construction."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def write_tsv(df: DataFrame, path: str, single_file: bool = False, header: bool = True) -> str:
     """Write tab-separated text with a header line; text keeps its spaces, an
-    empty string is written as ``""`` and a null as ``\\N``.  With ``single_file`` the rows are delivered
-    as one file in the DataFrame's order: the sorted partitions are concatenated
-    by one task without a new shuffle."""
+    empty string is written as ``""`` and a null as ``\\N``.  ``single_file`` gathers the rows in
+    one file; where their order matters, pass what ``in_one_file`` returns."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists")
         .option("sep", "\t").option("header", header)

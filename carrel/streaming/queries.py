@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carrel.functions.labels import service_labels
 from carrel.functions.text import raw_tokens
-from carrel.session import checkpoint_root, join_path, new_run_id
+from carrel.session import checkpoint_root, join_path, new_run_id, sibling_session
 from carrel.sources.tables import load_table
 from carrel.streaming.sinks import EpochTable, stream_table
 
@@ -93,12 +93,7 @@ def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSe
     checkpoint is created (a restart keeps the checkpointed number)."""
     if not state_partitions:
         return spark
-    sibling = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
-            sibling.conf.set(key, value)
-    sibling.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
-    return sibling
+    return sibling_session(spark, {"spark.sql.shuffle.partitions": str(int(state_partitions))})
 
 
 def _locations(spark: SparkSession, job: str, base: str | None) -> tuple[str, str]:

@@ -157,8 +157,21 @@ def test_report_is_one_ordered_tsv_file_in_a_new_run_folder(spark, sf001, scratc
         rows = [line.rstrip("\n").split("\t") for line in fh][1:]
     want = norm_rows(sql_rows(sf001, E.REVENUE_BY_SERVICE_REPORT_SQL))
     assert [(n, decimal.Decimal(v)) for n, v in rows] == want
-    rejected = glob.glob(os.path.join(first.folder, "lines", "status=rejected", "*.parquet"))
-    assert rejected
+    assert first.result.collect() == second.result.collect() and first.rejected.count() > 0
+
+
+def test_header_only_export_gives_an_empty_report(spark, sf001, scratch):
+    lines = spark.createDataFrame([("facturation_001.csv", 1, "ID_UTILISATEUR,ID_SERVICE")],
+                                  "file_name string, line_no long, line string")
+    assert E.run_load_billing_export(lines, root=scratch).result.count() == 0
+    assert E.run_revenue_by_service_report(lines, load_table(spark, sf001, "services"), root=scratch).result.count() == 0
+
+
+def test_numbers_with_more_digits_are_rounded(spark):
+    from pyspark.sql import functions as F
+    from carrel.functions.delimited import decimal_comma_amount, decimal_field
+    row = spark.range(1).select(decimal_field(F.lit("0.12345"), 18, 4), decimal_comma_amount(F.lit("-"), F.lit("836"), 2)).first()
+    assert tuple(row) == (decimal.Decimal("0.1235"), decimal.Decimal("-0.84"))
 
 
 def test_reports_from_real_export_files_equal_the_table_path(spark, sf001, scratch):

@@ -44,10 +44,11 @@ def _python_decimal_comma(fields, spec):
     amounts = []
     for j, (_, scale) in enumerate(spec.amounts):
         i, f = fields[len(spec.ids) + 2 * j], fields[len(spec.ids) + 2 * j + 1]
-        if not re.fullmatch(r"-?[0-9]*", i) or not re.fullmatch(r"[0-9]{1,%d}" % scale, f):
+        if not re.fullmatch(r"-?[0-9]*", i) or not re.fullmatch(r"[0-9]+", f):
             return None
         sign = -1 if i.startswith("-") else 1
-        amounts.append(sign * D((i.lstrip("-") or "0") + "." + f))
+        value = sign * D((i.lstrip("-") or "0") + "." + f)
+        amounts.append(value.quantize(D(1).scaleb(-scale), decimal.ROUND_HALF_UP))
     return ids, amounts
 
 

@@ -86,3 +86,12 @@ def test_traffic_levels_thresholds(spark):
     out = M.station_traffic_levels(df).collect()
     assert [(r.station, r.n_tram, r.n_bus, r.tram_level, r.bus_level) for r in out] == \
         [("NORD", 5, 12, "moyen", "fort")]
+
+
+def test_top_stations_count_trams_and_buses_only(spark):
+    # made-up departures, one of them by ferry and one with an unreadable time
+    rows = [("Port", "ferry", "08:00:00"), ("Port", " Tram", "08:10:00"), ("Gare", "bus", "x"), ("Gare", "tram", "25:00:00")]
+    df = spark.createDataFrame(rows, "station string, mode string, departure_time string").selectExpr(
+        "*", "'1' AS route", "date'2025-11-03' AS service_day")
+    assert [tuple(r) for r in M.top_stations(df).collect()] == [("GARE", 2), ("PORT", 1)]
+    assert {r.hour for r in M.normalized_departures(df).collect()} == {8, 25, None}

@@ -74,10 +74,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<station:string,mode:string>" in plan
 
 
-def test_no_python_or_cartesian_steps_outside_the_heavy_hitter_summary(spark, sf001):
+def test_no_python_or_cartesian_steps(spark, sf001):
     for module in (W, R, M, T):
         for name in dir(module):
-            if not name.startswith("query_") or name in ("query_top_k_words_approx",):
+            if not name.startswith("query_"):
                 continue
             plan = _plan(getattr(module, name)(spark, sf001))
             assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name

@@ -125,11 +125,12 @@ def test_job_sql_over_views_equals_dataframe_jobs(spark, sf001):
     from carrel.plans import exports as E
     from carrel.plans import retail as R
     from carrel.plans import views as V
+    from carrel.sources import exports as X
     tables = {n: W.load_table(spark, sf001, n) for n in V.TABLES + ("raw_lines",)}
     V.register_views(spark, tables)
-    lines = tables["raw_lines"]
-    pairs = [("customer_order_comments", E.customer_order_comments(lines)),
-             ("customer_order_totals", E.customer_order_totals(lines)),
+    customers, orders = (parse(tables["raw_lines"]).where("reason IS NULL") for parse in (X.parse_customers, X.parse_orders))
+    pairs = [("customer_order_comments", E.customer_order_comments(customers, orders)),
+             ("customer_order_totals", E.customer_order_totals(customers, orders)),
              ("sales_by_customer_name", R.sales_by_customer_name(tables["store_orders"])),
              ("distinct_customers", R.distinct_customers(tables["store_orders"]))]
     for name, df in pairs:
