@@ -234,7 +234,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
                   for side in ("before", "after")]
         classes = (classes.join(around[0], "class").join(around[1], "class")
                    .where(F.least("before", "after") > spread * F.col("n")).drop("before", "after"))
-    later = (places.join(classes, "class")
+    later = (places.join(stage(classes, "classes"), "class")
              .where((F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place")))
              .groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("removed")))
     removed = F.coalesce("removed", F.array().cast("array<int>"))

@@ -114,9 +114,9 @@ def _repeated(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     blocks = (blocks.select("row", F.inline(F.arrays_zip("anchor", "low", "high", "core", "hull"))))
     buckets = (blocks.groupBy("core").agg(F.count("*").alias("n"), F.min("hull").alias("one"), F.max("hull").alias("other"))
                .where("n > 1").select("core", (F.col("one") != F.col("other")).alias("mixed")))
-    shared = stage(blocks.join(buckets, "core").withColumn("at", F.xxhash64("row", "low")), "buckets")
+    shared = stage(blocks.join(stage(buckets, "counts"), "core").withColumn("at", F.xxhash64("row", "low")), "buckets")
     kinds = shared.where("mixed").groupBy("core", "hull").agg(F.count("*").alias("n"), F.min("at").alias("first"))
-    mixed = stage(shared.where("mixed").join(kinds, ["core", "hull"]).select("row", "anchor", "low", "high", "n", (F.col("at") == F.col("first")).alias("open")), "mixed")
+    mixed = stage(shared.where("mixed").join(stage(kinds, "kinds"), ["core", "hull"]).select("row", "anchor", "low", "high", "n", (F.col("at") == F.col("first")).alias("open")), "mixed")
     full = shared.where("not mixed").select("row", "low", "high").unionByName(mixed.where("n > 1").select("row", "low", "high"))
     return full, mixed.where("open").select("row", "anchor", "low", "high")
 

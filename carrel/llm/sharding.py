@@ -66,7 +66,7 @@ def balanced_shards(docs: DataFrame, shards: int = 8, id_column: str = "doc_id",
     n = rows.count()
     capacity = [n // shards + (shard < n % shards) for shard in range(shards)]
     groups = rows.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
-    linked = stage(rows.join(groups, "group").select("row", "group", "members", "shard"), "linked")
+    linked = stage(rows.join(stage(groups, "groups"), "group").select("row", "group", "members", "shard"), "linked")
     linked = propagate_labels(linked, capacity, rounds)
 
     placed = (rows.join(linked.select("row", F.col("shard").alias("label")), "row", "left")

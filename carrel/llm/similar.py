@@ -131,7 +131,7 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     sets = stage(_summaries(source, width, percent).withColumn("row", F.monotonically_increasing_id()), "sets")
     same = ["sum", "mixed", "n"]
     firsts = sets.where("n > 0").groupBy(*same).agg(F.min("row").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    copies = stage(sets.select("row", *same).join(firsts, same).where("row != first").select("row", "first"), "copies")
+    copies = stage(sets.select("row", *same).join(stage(firsts, "firsts"), same).where("row != first").select("row", "first"), "copies")
     distinct = sets.where("n > 0").join(copies, "row", "left_anti")
     prefixes = stage(_prefixes(distinct, percent), "prefixes")
 

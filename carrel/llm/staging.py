@@ -11,7 +11,9 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and return a scan of it.
 
     The work before it runs once, however often the result is read, and a lost
-    executor costs a new scan, not that work."""
+    executor costs a new scan, not that work.  Counts by key are staged before they are
+    joined to the rows counted: Spark splits a frequent key over several tasks only
+    where both sides of a join come straight from a shuffle."""
     path = join_path(checkpoint_root(df.sparkSession), "carrel-staged", f"{label}-{new_run_id()}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
