@@ -40,7 +40,7 @@ class JobRun:
     rejected: DataFrame | None = None
 
 
-def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+def stored_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = join_path(folder, name)
     write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -54,14 +54,14 @@ def stage_lines(parsed: DataFrame, folder: str, columns: tuple[str, ...] = (),
     where = ["file_name", "line_no", "line", "reason"]
     line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
     values = columns or [c for c in parsed.columns if c not in where]
-    back = _stored(parsed.select("file_name", "line_no", *values, line, "reason"), folder, name)
+    back = stored_table(parsed.select("file_name", "line_no", *values, line, "reason"), folder, name)
     good = back.where(F.col("reason").isNull()).drop("line", "reason", *(() if not columns else ("file_name", "line_no")))
     return good, back.where(F.col("reason").isNotNull()).select(*where)
 
 
 def store_report(folder: str, result: DataFrame, order: list | None = None) -> DataFrame:
     """Store the result, write its text, and return the stored rows."""
-    stored = _stored(in_one_file(result, order) if order else result, folder, "result")
+    stored = stored_table(in_one_file(result, order) if order else result, folder, "result")
     write_tsv(stored, join_path(folder, "report"), single_file=bool(order))
     return stored
 

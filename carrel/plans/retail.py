@@ -128,6 +128,29 @@ def _sales(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "store_orders")
 
 
+def products_bought_together(store_orders: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Pairs of products that share at least ``min_orders`` orders and do so more often than
+    chance (``lift`` above 1), most frequent first.
+
+    Products in fewer orders cannot be in a pair and leave before orders are paired up."""
+    baskets = store_orders.select("order_id", "product_id").distinct()
+    n_orders = store_orders.agg(F.count_distinct("order_id").alias("n_orders"))
+    sold = baskets.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
+    often = baskets.join(sold, "product_id")
+    a = often.select("order_id", F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
+    b = often.select("order_id", F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
+    pairs = (a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b", "n_a", "n_b")
+             .agg(F.count("*").alias("n_together")).where(F.col("n_together") >= min_orders))
+    lift = F.col("n_together").cast("double") * n_orders.scalar() / (F.col("n_a").cast("double") * F.col("n_b"))
+    return (pairs.withColumn("lift", lift).where("lift > 1")
+            .select("product_a", "product_b", "n_together", "n_a", "n_b", "lift")
+            .orderBy(F.desc("n_together"), "product_a", "product_b"))
+
+
+def query_products_bought_together(spark, folder):
+    return products_bought_together(load_table(spark, folder, "store_orders"))
+
+
 def query_order_quantities(spark, folder):
     return order_quantities(_sales(spark, folder))
 
@@ -251,3 +274,15 @@ SELECT ship_mode, CAST(count(*) AS BIGINT) AS n_orders,
        CAST(max(date_diff('day', order_date, ship_date)) AS INTEGER) AS max_delay_days
 FROM o GROUP BY ship_mode
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT order_id, product_id FROM store_orders),
+     sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1),
+     pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_together
+               FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+               GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT product_a, product_b, n_together, a.n AS n_a, b.n AS n_b,
+       CAST(n_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM store_orders) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b
+WHERE n_together * (SELECT count(DISTINCT order_id) FROM store_orders) > a.n * b.n
+"""

@@ -135,6 +135,31 @@ def revenue_by_country_as_of(billing: DataFrame, user_versions: DataFrame,
     return sort_by_measure(having_nonzero(out, "revenue"), "revenue", "pays_utilisateur")
 
 
+def revenue_by_zone_month_as_of(billing: DataFrame, zones: DataFrame, calendar: DataFrame,
+                                user_versions: DataFrame) -> DataFrame:
+    """Gross revenue per availability zone and month, split by the country in which each
+    account lived on the billing day, to compare where services run with who pays.
+
+    Billing is reduced to one row per (account, day, zone) before it meets the history."""
+    keys = ["id_utilisateur", "id_date", "id_localisation"]
+    per_day = (billing.where(F.col("id_utilisateur").isNotNull() & F.col("total_brut").isNotNull())
+                      .groupBy(*keys).agg(F.sum("total_brut").alias("revenue")))
+    days = calendar.select("id_date", F.col("date_complete").alias("day"))
+    versions = (user_versions.select("id_utilisateur", trim_label("pays_utilisateur").alias("pays_utilisateur"),
+                                     "date_debut", "date_fin")
+                             .where(present("pays_utilisateur")))
+    located = (per_day.join(days, "id_date").join(versions, "id_utilisateur")
+                      .where((F.col("date_debut") <= F.col("day"))
+                             & (F.col("date_fin").isNull() | (F.col("day") < F.col("date_fin"))))
+                      .groupBy(*keys).agg(F.max("pays_utilisateur").alias("pays_utilisateur"),
+                                          F.any_value("revenue").alias("revenue"), F.any_value("day").alias("day")))
+    places = zone_labels(zones).join(zones.select("id_localisation", "pays"), "id_localisation")
+    out = (located.join(places, "id_localisation")
+                  .groupBy("nom_az", "pays", F.date_format("day", "yyyy-MM").alias("month"), "pays_utilisateur")
+                  .agg(F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")))
+    return having_nonzero(out, "revenue")
+
+
 def current_users(user_versions: DataFrame) -> DataFrame:
     """The current version of every account (``est_actif`` exactly 'Y').
 
@@ -336,6 +361,10 @@ def query_revenue_by_country_as_of(spark: SparkSession, folder: str) -> DataFram
     return revenue_by_country_as_of(*_t(spark, folder, "billing", "user_versions", "calendar"))
 
 
+def query_revenue_by_zone_month_as_of(spark, folder):
+    return revenue_by_zone_month_as_of(*[load_table(spark, folder, name) for name in ("billing", "zones", "calendar", "user_versions")])
+
+
 def query_current_users(spark: SparkSession, folder: str) -> DataFrame:
     return current_users(load_table(spark, folder, "user_versions"))
 
@@ -612,3 +641,16 @@ JOIN service_labels s ON a.id_service = s.id_service
 JOIN zone_labels z ON a.id_localisation = z.id_localisation
 GROUP BY 1, 2
 """
+
+REVENUE_BY_ZONE_MONTH_AS_OF_SQL = """
+WITH numbered AS (SELECT *, row_number() OVER () AS line FROM billing WHERE total_brut IS NOT NULL),
+     located AS (SELECT b.line, b.id_localisation, c.date_complete AS day, b.total_brut, max(trim(v.pays_utilisateur, ' ')) AS pays_utilisateur
+                 FROM numbered b JOIN calendar c USING (id_date)
+                 JOIN user_versions v ON v.id_utilisateur = b.id_utilisateur AND v.date_debut <= c.date_complete
+                      AND (v.date_fin IS NULL OR c.date_complete < v.date_fin)
+                 WHERE trim(v.pays_utilisateur, ' ') <> '' GROUP BY ALL)
+SELECT rtrim(z.nom_az, ' ') AS nom_az, z.pays, strftime(day, '%Y-%m') AS month, pays_utilisateur,
+       CAST(sum(total_brut) AS DECIMAL(28,2)) AS revenue
+FROM located JOIN zones z USING (id_localisation) WHERE rtrim(z.nom_az, ' ') <> ''
+GROUP BY 1, 2, 3, 4 HAVING sum(total_brut) <> 0
+"""

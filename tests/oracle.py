@@ -11,7 +11,8 @@ import os
 import duckdb
 
 TABLES = ("billing", "asset_costs", "services", "zones", "calendar", "user_versions",
-          "store_orders", "raw_lines", "text_lines", "departures", "taxi_trips")
+          "store_orders", "raw_lines", "text_lines", "departures", "taxi_trips", "incidents", "interventions",
+          "monitoring", "resources", "agents")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
