@@ -41,8 +41,9 @@ class EpochTable:
         from pyspark.errors import AnalysisException
         try:
             rows = spark.read.parquet(self.path)
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as fault:
+            # no folder yet, or one without a finished batch; anything else is a real fault
+            if schema is None or fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             return spark.createDataFrame([], schema)
         values = [c for c in rows.columns if c not in self.keys and c not in ("epoch", "attempt")]
