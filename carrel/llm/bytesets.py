@@ -56,9 +56,19 @@ class SpanHasher:
     """Hashes of any spans of a byte array, each from two prefix sums."""
 
     def __init__(self, data: np.ndarray):
-        self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _power_table("up", len(data)), out=self.prefix[1:])
-        self.shift = _power_table("down", len(data) + 1)
+        self._add_up(_BYTE_VALUES[data])
+
+    @classmethod
+    def of_values(cls, values: np.ndarray) -> SpanHasher:
+        """For sequences of 64-bit values, such as the hashes of words, in place of bytes."""
+        hasher = cls.__new__(cls)
+        hasher._add_up(values)
+        return hasher
+
+    def _add_up(self, values: np.ndarray) -> None:
+        self.prefix = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _power_table("up", len(values)), out=self.prefix[1:])
+        self.shift = _power_table("down", len(values) + 1)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.prefix[ends] - self.prefix[starts]) * self.shift[starts])

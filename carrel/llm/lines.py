@@ -10,6 +10,11 @@ each with one line of its place, then what is still apart.  For one edit, the la
 matched by what is left of a line around a gap, so templates with changing numbers
 cost no pairs; with more edits allowed, they are compared pair by pair.
 
+From ``grow_from`` bytes on, the edits allowed grow with the length of the shorter
+line: by one there, and by one more each time the length doubles.  Then lines of
+``near_words`` words or more are close, too, if one word was replaced, added or left
+out, however long it is.  Those are matched around gaps in their words, without pairs.
+
 Close lines and chains of them form a class.  The first line of a class, by document
 id and place, stays; the others are removed.  With ``spread`` above 0, only lines that
 stand between changing neighbours are removed: more than that share of a class's
@@ -23,12 +28,14 @@ of the first.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.llm.bytesets import IN_WORD, SpanHasher, mix, text_chunks
+from carrel.llm.bytesets import IN_WORD, SpanHasher, mix, text_chunks, word_spans
 from carrel.llm.components import connected_components
 from carrel.llm.staging import stage
 from carrel.sources.tables import load_table
@@ -85,6 +92,34 @@ def gap_keys(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray, step: int
         yield own, mix(mix(before + at.astype(np.uint64)) + mix(hasher.spans(starts[own] + after, ends[own]) + whole[own].astype(np.uint64)))
 
 
+def allowed_edits(length: np.ndarray, edits: int, grow_from: int | None) -> np.ndarray:
+    """How many edits a line of each length may be away from a longer one."""
+    if grow_from is None:
+        return np.full(len(length), edits)
+    return edits + np.searchsorted(grow_from << np.arange(32), length, side="right")
+
+
+def growing_segment_keys(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray, edits: int, grow_from: int | None):
+    """The ``segment_keys`` of lines whose allowed edits depend on their length."""
+    length = ends - starts
+    most = allowed_edits(length, edits, grow_from)
+    for allowed in range(edits, int(most.max(initial=edits)) + 1):
+        # a longer line also looks for those that are short enough to be allowed less
+        own = np.flatnonzero((most >= allowed) & (allowed_edits(length - allowed, edits, grow_from) <= allowed))
+        for numbers, keys in segment_keys(hasher, starts[own], ends[own], allowed):
+            yield own[numbers], keys
+
+
+def line_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               near_words: int) -> tuple[SpanHasher, np.ndarray, np.ndarray, np.ndarray]:
+    """A hasher of word sequences; the numbers of the lines with ``near_words`` words or
+    more, and where their words start and end in it."""
+    first, last, _ = word_spans(data, offsets)
+    low, high = np.searchsorted(first, starts), np.searchsorted(first, ends)
+    own = np.flatnonzero(high - low >= near_words)
+    return SpanHasher.of_values(SpanHasher(data).spans(first, last)), own, low[own], high[own]
+
+
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
     """Whether each pair is at most ``edits`` insertions, deletions and substitutions apart.
 
@@ -118,7 +153,7 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
     return close & (np.abs(sizes[:, 0] - sizes[:, 1]) <= edits)
 
 
-def close_lines(texts: DataFrame, edits: int, near_bytes: int) -> DataFrame:
+def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int | None = None, near_words: int = 8) -> DataFrame:
     """Classes of different lines that are close: ``node`` (a line's hash), ``component``."""
 
     def keys_of(batches):
@@ -129,12 +164,19 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int) -> DataFrame:
                 starts, ends = starts[long], ends[long]
                 hasher = SpanHasher(data)
                 lines, first = np.unique(hasher.spans(starts, ends), return_index=True)
-                for own, keys in segment_keys(hasher, starts[first], ends[first], edits):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(lines[own].view(np.int64))], ["key", "line"])
+                starts, ends = starts[first], ends[first]
+                for own, keys in growing_segment_keys(hasher, starts, ends, edits, grow_from):
+                    yield pa.RecordBatch.from_arrays([pa.array((keys << np.uint64(1)).view(np.int64)), pa.array(lines[own].view(np.int64))], ["key", "line"])
+                if grow_from is not None:  # odd keys: lines around a gap of several words
+                    words, worded, low, high = line_words(data, offsets, starts, ends, near_words)
+                    for own, keys in gap_keys(words, low, high, near_words // 2):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array((keys | np.uint64(1)).view(np.int64)), pa.array(lines[worded[own]].view(np.int64))], ["key", "line"])
 
     keys = texts.mapInArrow(keys_of, "key bigint, line bigint")
     meeting = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    met = stage(keys.join(meeting.select("key", "low"), "key").distinct(), "segments")
+    every = stage(keys.join(meeting.select("key", "low"), "key").distinct(), "segments")
+    met, worded = every.where("key & 1 = 0"), every.where("key & 1 = 1").select("line").distinct()
 
     def lines_of(batches):
         for batch in batches:
@@ -143,55 +185,66 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int) -> DataFrame:
                 long = ends - starts >= near_bytes
                 lines, first = np.unique(SpanHasher(data).spans(starts[long], ends[long]), return_index=True)
                 body = [data[a:b].tobytes() for a, b in zip(starts[long][first], ends[long][first])]
-                yield pa.RecordBatch.from_arrays([pa.array(lines.view(np.int64)), pa.array(body, pa.binary())], ["line", "body"])
+                most = allowed_edits((ends - starts)[long][first], edits, grow_from)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lines.view(np.int64)), pa.array(body, pa.binary()), pa.array(most, pa.int32())], ["line", "body", "edits"])
 
-    bodies = stage(texts.mapInArrow(lines_of, "line bigint, body binary")
-                   .join(met.select("line").distinct(), "line").groupBy("line").agg(F.first("body").alias("body"))
-                   .withColumn("size", F.length("body")), "bodies")
+    bodies = stage(texts.mapInArrow(lines_of, "line bigint, body binary, edits int")
+                   .join(every.select("line").distinct(), "line").groupBy("line")
+                   .agg(F.first("body").alias("body"), F.first("edits").alias("edits")).withColumn("size", F.length("body")), "bodies")
 
     def compare(batches):
         for batch in batches:
-            pairs = sorted(zip(*(batch.column(i).to_pylist() for i in range(4))), key=lambda p: len(p[3]))
+            pairs = sorted(zip(*(batch.column(i).to_pylist() for i in range(5))), key=lambda p: (p[4], len(p[3])))
             low = 0
             while low < len(pairs):
-                high = low + max(1, min(2000, 4_000_000 // (len(pairs[min(low + 2000, len(pairs)) - 1][3]) + 1)))
+                allowed = pairs[low][4]
+                same = bisect_right(pairs, allowed, low, min(low + 2000, len(pairs)), key=lambda p: p[4])
+                high = low + max(1, min(same - low, 4_000_000 // (len(pairs[same - 1][3]) + 1)))
                 part = pairs[low:high]
-                kept = within_edits([p[2] for p in part], [p[3] for p in part], edits)
+                kept = within_edits([p[2] for p in part], [p[3] for p in part], allowed)
                 found = [p[:2] for p, k in zip(part, kept) if k]
                 yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], ["a", "b"])
                 low = high
 
     def verified(pairs: DataFrame) -> DataFrame:
-        one = bodies.select(F.col("line").alias("a"), F.col("body").alias("left"), F.col("size").alias("size_a"))
-        two = bodies.select(F.col("line").alias("b"), F.col("body").alias("right"), F.col("size").alias("size_b"))
-        return (pairs.join(one, "a").join(two, "b").where(F.abs(F.col("size_a") - F.col("size_b")) <= edits)
-                .select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint"))
+        one = bodies.select(F.col("line").alias("a"), F.col("body").alias("left"), F.col("size").alias("size_a"), F.col("edits").alias("edits_a"))
+        two = bodies.select(F.col("line").alias("b"), F.col("body").alias("right"), F.col("size").alias("size_b"), F.col("edits").alias("edits_b"))
+        return (pairs.join(one, "a").join(two, "b").withColumn("edits", F.least("edits_a", "edits_b"))
+                .where(F.abs(F.col("size_a") - F.col("size_b")) <= F.col("edits")).select("a", "b", "left", "right", "edits").mapInArrow(compare, "a bigint, b bigint"))
 
     # first each line with the first one it meets, then only what is still apart
-    links = stage(verified(met.select(F.col("line").alias("a"), F.col("low").alias("b")).where("a != b").distinct()), "close")
+    links = verified(met.select(F.col("line").alias("a"), F.col("low").alias("b")).where("a != b").distinct())
+    if grow_from is not None:
+        links = links.unionByName(_around_gaps(bodies, worded, (1,), near_words))
+    links = stage(links, "close")
     known = connected_components(links)
     apart = (met.select("key", "line").join(known.withColumnRenamed("node", "line"), "line", "left")
-             .withColumn("component", F.coalesce("component", "line")).join(bodies.select("line", "size"), "line"))
+             .withColumn("component", F.coalesce("component", "line")).join(bodies.select("line", "size", "edits"), "line"))
     several = apart.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other").select("key")
-    if edits == 1:
+    if edits == 1 and grow_from is None:
         return connected_components(links.unionByName(_around_gaps(bodies, apart.join(several, "key").select("line").distinct())))
     apart = stage(apart.join(several, "key"), "apart")
     rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                                  & (F.abs(F.col("a.size") - F.col("b.size")) <= edits))
+                                  & (F.abs(F.col("a.size") - F.col("b.size")) <= F.least("a.edits", "b.edits")))
             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
     return connected_components(links.unionByName(verified(rest)))
 
 
-def _around_gaps(bodies: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that join those of the ``lines`` that are one edit apart.  Wide gaps
-    first leave out lines that have no partner."""
-    for step in (32, 1):
+def _around_gaps(bodies: DataFrame, lines: DataFrame, steps: tuple[int, ...] = (32, 1), near_words: int = 0) -> DataFrame:
+    """Links (``a``, ``b``) that join those of the ``lines`` that are one edit apart, or one
+    word if ``near_words`` is given.  Wide gaps first leave out lines that have no partner."""
+    for step in steps:
 
         def keys_of(batches, step=step):
             for batch in batches:
                 for low, _, data, offsets in text_chunks(batch.column(1), limit=1 << 16):
-                    for own, keys in gap_keys(SpanHasher(data), offsets[:-1], offsets[1:], step):
-                        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own + low)), pa.array(keys.view(np.int64))], ["line", "key"])
+                    if near_words:
+                        hasher, chosen, starts, ends = line_words(data, offsets, offsets[:-1], offsets[1:], near_words)
+                    else:
+                        hasher, chosen, starts, ends = SpanHasher(data), np.arange(len(offsets) - 1), offsets[:-1], offsets[1:]
+                    for own, keys in gap_keys(hasher, starts, ends, step):
+                        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(chosen[own] + low)), pa.array(keys.view(np.int64))], ["line", "key"])
 
         keys = stage(bodies.select("line", "body").join(lines, "line").mapInArrow(keys_of, "line bigint, key bigint"), "gaps")
         shared = keys.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
@@ -201,7 +254,7 @@ def _around_gaps(bodies: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", edits: int = 1,
-                   near_bytes: int = 30, spread: float = 0.0) -> DataFrame:
+                   near_bytes: int = 30, spread: float = 0.0, grow_from: int | None = 60) -> DataFrame:
     """One row per document: the id, ``n_lines``, ``n_removed`` and ``removed``, the numbers
     (from 0) of the lines to remove."""
     source = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
@@ -220,7 +273,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id_type = source.schema["id"].dataType.simpleString()
     texts = stage(source.mapInArrow(hash_lines, f"id {id_type}, lines array<bigint>")
                   .withColumn("row", F.monotonically_increasing_id()), "lines")
-    near = close_lines(source.select("text"), edits, near_bytes)
+    near = close_lines(source.select("text"), edits, near_bytes, grow_from)
     places = (texts.select("id", "row", F.posexplode("lines").alias("place", "line"), "lines").where("line != 0")
               # a text's edge is a neighbour that no other text has
               .select("id", "row", "place", "line", F.coalesce(F.get("lines", F.col("place") - 1), "row").alias("before"),

@@ -147,6 +147,42 @@ def test_close_lines(spark, edits):
     assert same([component.get(h, h) for h in hashes]) == same([groups.top(i) for i in range(len(lines))])
 
 
+def test_longer_lines_may_differ_more(spark):
+    rng = random.Random(7)
+    words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    other_word, two_typos, one_more, across, three_typos, far = words(9), words(9), words(9), words(9), words(30), words(9)
+    pairs = [
+        (other_word, [*other_word[:4], "incomparably", *other_word[5:]]),
+        (two_typos, ["x" + two_typos[0][1:], *two_typos[1:8], two_typos[8][:-1] + "x"]),
+        (one_more, [*one_more[:8], "added", one_more[8]]),
+        (["Page", "12", *across], ["Page", "47", *across]),
+        (three_typos, [w[:-1] + "x" if i in (2, 14, 27) else w for i, w in enumerate(three_typos)]),
+        (far, ["another", "start", *far[2:]]),
+    ]
+    rows = [(2 * i + j, " ".join(line)) for i, pair in enumerate(pairs) for j, line in enumerate(pair)]
+    found = {r.doc_id: r.removed for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i, removed in sorted(found.items()) if removed] == [1, 3, 5, 7, 9]
+
+
+def test_edits_that_grow_with_the_length(spark):
+    rng = random.Random(8)
+    lines = set()
+    for size in (36, 41, 78, 82):
+        line = "".join(rng.choice("abc") for _ in range(size))
+        lines |= {edited(line, rng.randrange(0, 6), "abcd", rng) for _ in range(30)}
+    lines, groups = sorted(lines), Groups()
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            shorter = min(len(a), len(b))
+            if edit_distance(a, b) <= 1 + (shorter >= 40) + (shorter >= 80):
+                groups.join(i, j)
+    found = close_lines(spark.createDataFrame([(t,) for t in lines], "text string"), 1, 10, grow_from=40).collect()
+    component = {r.node: r.component for r in found}
+    hashes = [int(SpanHasher(np.frombuffer(t.encode(), np.uint8)).spans(np.array([0]), np.array([len(t)])).view(np.int64)[0]) for t in lines]
+    same = lambda names: {tuple(i for i, n in enumerate(names) if n == name) for name in set(names)}
+    assert same([component.get(h, h) for h in hashes]) == same([groups.top(i) for i in range(len(lines))])
+
+
 def test_first_line_stays_and_copied_documents_may_keep_theirs(spark):
     banner = "Subscribe to our newsletter for more"
     rows = [(1, f"first text\n{banner}\nits end"), (2, f"second text\n{banner}!\nother end"), (3, "copied head\ncopied tail"), (4, "copied head\ncopied tail")]
