@@ -16,10 +16,10 @@ line: by one there, and by one more each time the length doubles.  Then lines of
 out, however long it is.  Those are matched around gaps in their words, without pairs.
 
 Close lines and chains of them form a class.  The first line of a class, by document
-id and place, stays; the others are removed.  With ``spread`` above 0, only lines that
-stand between changing neighbours are removed: more than that share of a class's
-occurrences must differ in the line before, and as many in the line after.  This
-tells boilerplate from the lines of copied documents, which keep their order.
+id and place, stays; the others are removed.  With ``spread`` above 0, documents that have
+more than that share of their lines in common count as copies, and a line that stays in
+one of them stays once in each.  So copied documents remain alike, while lines that are
+spread over other documents are removed from them, too, whatever stands around.
 
 Lines under ``near_bytes`` bytes match only when equal.  Lines without a word are never
 removed.  Null and empty texts have no lines to remove.  Repeated rows are later copies
@@ -253,6 +253,21 @@ def _around_gaps(bodies: DataFrame, lines: DataFrame, steps: tuple[int, ...] = (
     return met.where("line != first").select(F.col("line").alias("a"), F.col("first").alias("b")).distinct()
 
 
+def _copied_documents(places: DataFrame, classes: DataFrame, share: float) -> DataFrame:
+    """Groups of documents (``node``, ``component``) with more than ``share`` of their different
+    lines in common.  Each is compared with those in which its lines stand first; of
+    copies, the lines that no other document has lead to the first copy."""
+    sets = stage(places.groupBy("row").agg(F.collect_set("class").alias("lines")).withColumn("n", F.size("lines")), "sets")
+    pairs = (places.select("row", "class").distinct().join(classes, "class").where("row != origin")
+             .select(F.col("row").alias("a"), F.col("origin").alias("b")).distinct())
+    sizes = [sets.select(F.col("row").alias(side), F.col("n").alias(f"n_{side}")) for side in "ab"]
+    even = stage(pairs.join(sizes[0], "a").join(sizes[1], "b").withColumn("least", share * F.greatest("n_a", "n_b"))
+                 .where(F.least("n_a", "n_b") > F.col("least")).select("a", "b", "least"), "even")
+    lines = [sets.select(F.col("row").alias(side), F.col("lines").alias(f"lines_{side}")) for side in "ab"]
+    return connected_components(even.join(lines[0], "a").join(lines[1], "b")
+                                .where(F.size(F.array_intersect("lines_a", "lines_b")) > F.col("least")))
+
+
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", edits: int = 1,
                    near_bytes: int = 30, spread: float = 0.0, grow_from: int | None = 60) -> DataFrame:
     """One row per document: the id, ``n_lines``, ``n_removed`` and ``removed``, the numbers
@@ -274,22 +289,21 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = stage(source.mapInArrow(hash_lines, f"id {id_type}, lines array<bigint>")
                   .withColumn("row", F.monotonically_increasing_id()), "lines")
     near = close_lines(source.select("text"), edits, near_bytes, grow_from)
-    places = (texts.select("id", "row", F.posexplode("lines").alias("place", "line"), "lines").where("line != 0")
-              # a text's edge is a neighbour that no other text has
-              .select("id", "row", "place", "line", F.coalesce(F.get("lines", F.col("place") - 1), "row").alias("before"),
-                      F.coalesce(F.get("lines", F.col("place") + 1), "row").alias("after"))
+    places = (texts.select("id", "row", F.posexplode("lines").alias("place", "line")).where("line != 0")
               .join(near.withColumnRenamed("node", "line"), "line", "left")
               .withColumn("class", F.coalesce("component", "line")))
-    places = stage(places.select("id", "row", "place", "class", "before", "after"), "places")
+    places = stage(places.select("id", "row", "place", "class"), "places")
     classes = places.groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("id", "row", "place")).alias("first")).where("n > 1")
+    classes = stage(classes.select("class", F.col("first.row").alias("origin")), "classes")
+    held = (places.groupBy("row", "class").agg(F.sort_array(F.collect_list("place")).alias("at"))
+            .join(classes, "class").withColumn("owner", F.col("row")))
     if spread > 0:
-        around = [places.select("class", side).distinct().groupBy("class").agg(F.count("*").alias(side))
-                  for side in ("before", "after")]
-        classes = (classes.join(around[0], "class").join(around[1], "class")
-                   .where(F.least("before", "after") > spread * F.col("n")).drop("before", "after"))
-    later = (places.join(stage(classes, "classes"), "class")
-             .where((F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place")))
-             .groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("removed")))
+        copies = stage(_copied_documents(places, classes, spread), "copies")
+        for side in ("owner", "origin"):
+            group = copies.select(F.col("node").alias(side), F.col("component").alias("group"))
+            held = held.join(group, side, "left").withColumn(side, F.coalesce("group", side)).drop("group")
+    later = F.when(F.col("owner") == F.col("origin"), F.slice("at", 2, F.size("at"))).otherwise(F.col("at"))
+    later = held.groupBy("row").agg(F.sort_array(F.flatten(F.collect_list(later))).alias("removed"))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     return texts.select("id", "row", F.size("lines").alias("n_lines")).join(later, "row", "left").select(
         F.col("id").alias(id_column), F.col("n_lines").cast("long").alias("n_lines"),

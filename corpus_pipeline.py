@@ -1,6 +1,6 @@
 """From raw documents to training tokens, in five stages.
 
-Quality rules reject documents; lines that recur between changing neighbours go; one
+Quality rules reject documents; lines that recur in other documents than copies go; one
 document of each group of near duplicates stays; sources are mixed to their target
 weights, which repeats documents of wanted sources and leaves out some of others; and
 what is left is encoded.

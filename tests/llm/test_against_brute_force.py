@@ -192,6 +192,14 @@ def test_first_line_stays_and_copied_documents_may_keep_theirs(spark):
     assert removed(spread=0.5) == {1: [], 2: [1], 3: [], 4: []}
 
 
+def test_recurring_blocks_go_from_copied_documents_too(spark):
+    block = "Follow us everywhere\nAll rights reserved"
+    rows = [(i, f"head {i}\n{block}\ntail {i}") for i in range(4)]
+    rows += [(i, f"copied head\ncopied body\n{block}\ncopied tail") for i in (4, 5, 6)]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), spread=0.5).collect()
+    assert {r.doc_id: r.removed for r in found} == {0: [], 1: [1, 2], 2: [1, 2], 3: [1, 2], 4: [2, 3], 5: [2, 3], 6: [2, 3]}
+
+
 def test_nearest_vectors_of_a_small_table(spark):
     rng = np.random.default_rng(6)
     vectors = [rng.normal(size=8).tolist() for _ in range(300)]
