@@ -200,6 +200,12 @@ def test_recurring_blocks_go_from_copied_documents_too(spark):
     assert {r.doc_id: r.removed for r in found} == {0: [], 1: [1, 2], 2: [1, 2], 3: [1, 2], 4: [2, 3], 5: [2, 3], 6: [2, 3]}
 
 
+def test_recurring_lines_between_blank_ones(spark):
+    rows = [(i, f"head {i}\n\nFollow us everywhere\n\ntail {i}") for i in range(4)]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), spread=0.5).collect()
+    assert {r.doc_id: r.removed for r in found} == {0: [], 1: [2], 2: [2], 3: [2]}
+
+
 def test_nearest_vectors_of_a_small_table(spark):
     rng = np.random.default_rng(6)
     vectors = [rng.normal(size=8).tolist() for _ in range(300)]
