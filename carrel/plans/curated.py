@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.labels import service_labels, zone_labels
 from carrel.functions.text import normalized_tokens
+from carrel.operators.changes import apply_changes, delivery_changes
 from carrel.plans.exports import JobRun, stored_table
 from carrel.plans.operations import MONEY, money_sum, month_of_day
 from carrel.session import output_root
@@ -27,6 +28,18 @@ def _folder(rows: DataFrame, root: str | None, job: str) -> str:
     return new_run_folder(root or output_root(rows.sparkSession), job)
 
 
+# --------------------------------------------------------------------------- order lines
+
+def run_order_delivery_changes(old: DataFrame, new: DataFrame, root: str | None = None) -> JobRun:
+    """What changed between two deliveries of the retail order lines, by ``row_id``.  The written
+    changes are applied to the old delivery; the job fails if that doesn't give the new one."""
+    folder = _folder(new, root, "order_delivery_changes")
+    changes = stored_table(delivery_changes(old, new, "row_id"), folder, "result")
+    if not delivery_changes(apply_changes(old, changes, "row_id"), new, "row_id").isEmpty():
+        raise ValueError(f"the changes in {folder} don't lead from the old delivery to the new one")
+    return JobRun(folder, changes)
+
+
 # --------------------------------------------------------------------------- accounts
 
 def run_monthly_account_invoices(billing: DataFrame, calendar: DataFrame, root: str | None = None) -> JobRun:

@@ -242,12 +242,31 @@ def run_customer_order_totals_job(lines: DataFrame, root: str | None = None) ->
     return _pipe_job("customer_order_totals_job", lines, "o_totalprice", customer_order_totals, root)
 
 
+def run_load_customer_order_files(lines: DataFrame, root: str | None = None) -> JobRun:
+    """Typed customer and order tables from the pipe-delimited files, told apart by file name.
+
+    Unreadable lines are set aside, and so are orders whose customer is on no accepted
+    customer line.  Accepted and rejected lines of both kinds add up to all lines."""
+    folder = new_run_folder(_root(lines.sparkSession, root), "load_customer_order_files")
+    customers, bad_customers = stage_lines(X.parse_pipe_file(lines, X.CUSTOMERS_PATTERN, X.CUSTOMER_FIELDS), folder, name="customers")
+    known = customers.select(F.col("c_custkey").alias("_known")).distinct()
+    orders = X.parse_pipe_file(lines, X.ORDERS_PATTERN, X.ORDER_FIELDS)
+    unknown = F.when(F.col("_known").isNull(), F.lit("o_custkey is no accepted customer"))
+    orders = orders.join(known, F.col("o_custkey") == F.col("_known"), "left").withColumn("reason", F.coalesce("reason", unknown)).drop("_known")
+    orders, bad_orders = stage_lines(orders, folder, name="orders")
+    return JobRun(folder, orders, bad_customers.unionByName(bad_orders))
+
+
 # --------------------------------------------------------------------------- entry points
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "raw_lines")
 
 
+def query_load_customer_order_files(spark, folder):
+    return run_load_customer_order_files(_raw(spark, folder)).result
+
+
 def query_load_billing_export(spark, folder):
     return run_load_billing_export(_raw(spark, folder)).result
 

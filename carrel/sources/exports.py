@@ -219,3 +219,24 @@ def parse_orders(lines: DataFrame) -> DataFrame:
 def one_customer_per_key(customers: DataFrame) -> DataFrame:
     """Customer lines reduced to one row per key with the greatest name."""
     return customers.groupBy("c_custkey").agg(F.max("c_name").alias("c_name"))
+
+
+#: Types of the fields of the customer and order files, in file order.
+CUSTOMER_FIELDS = {"c_custkey": "bigint", "c_name": "string", "c_address": "string", "c_nationkey": "bigint", "c_phone": "string",
+                   "c_acctbal": "decimal(18,2)", "c_mktsegment": "string", "c_comment": "string"}
+ORDER_FIELDS = {"o_orderkey": "bigint", "o_custkey": "bigint", "o_orderstatus": "string", "o_totalprice": "decimal(18,2)", "o_orderdate": "date",
+                "o_orderpriority": "string", "o_clerk": "string", "o_shippriority": "int", "o_comment": "string"}
+
+
+def parse_pipe_file(lines: DataFrame, pattern: str, fields: dict[str, str]) -> DataFrame:
+    """All fields of the pipe-delimited files matching ``pattern``, typed, with a ``reason`` for
+    rejects: every field ends with a pipe, and every number and date must be readable."""
+    readers = {"bigint": integer_field, "int": lambda f: integer_field(f).try_cast("int"), "string": lambda f: f,
+               "decimal(18,2)": lambda f: decimal_field(f, 18, 2),
+               "date": lambda f: date_field(f, "yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")}
+    split = export_lines(lines, pattern, skip_header=False).select("file_name", "line_no", "line", split_fields("line", "|").alias("_f"))
+    typed = split.select("file_name", "line_no", "line", "_f", *[readers[t](F.get("_f", i)).alias(name) for i, (name, t) in enumerate(fields.items())])
+    whole = (F.size("_f") == len(fields) + 1) & (F.get("_f", len(fields)) == "")
+    checks = [(whole, f"expected {len(fields)} fields, each ended by a pipe")]
+    checks += [(F.col(name).isNotNull(), f"{name} is not a valid {t}") for name, t in fields.items() if t != "string"]
+    return typed.select("file_name", "line_no", *fields, "line", first_failure(checks).alias("reason"))

@@ -9,7 +9,7 @@ can be delivered as a single file in row order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carrel.session import join_path, new_run_id
 
@@ -41,17 +41,20 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False, header: bool
     return path
 
 
-def read_tsv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True,
-             drop_malformed: bool = True) -> DataFrame:
-    """Read tab-separated text with a declared schema; malformed lines are
-    dropped (or kept as nulls with ``drop_malformed=False``)."""
-    return (spark.read.schema(schema)
+def read_tsv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Read text written by ``write_tsv`` with its declared ``schema``.  Returns the typed rows,
+    and those that have another number of fields or an unreadable value, with their ``line``.
+    Store the latter before using ``line`` alone; Spark can't read it without the rest."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = (spark.read.schema(StructType([*declared.fields, StructField("_line", StringType())]))
                  .option("sep", "\t").option("header", header)
                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                  .option("nullValue", NULL_MARK)
                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-                 .option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE")
+                 .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_line")
+                 .option("columnPruning", False)  # a line is judged whole, whichever columns are used
                  .csv(path))
+    return rows.where("_line is null").drop("_line"), rows.where("_line is not null").withColumnRenamed("_line", "line")
 
 
 def write_run(df: DataFrame, prefix: str, job: str, single_file: bool = False) -> str:

@@ -61,7 +61,7 @@ def test_tsv_round_trip_in_new_run_folders(spark, sf001, scratch):
     first = write_run(df, scratch, "services_dump")
     second = write_run(df, scratch, "services_dump")
     assert first != second and os.path.dirname(first) == os.path.dirname(second)
-    back = read_tsv(spark, os.path.join(first, "result"), df.schema)
+    back, _ = read_tsv(spark, os.path.join(first, "result"), df.schema)
     key = lambda r: (r[0], r[1] or "", r[2])
     assert sorted(map(tuple, back.collect()), key=key) == sorted(map(tuple, df.collect()), key=key)
     ordered = df.orderBy(F.col("id_service").desc(), "nom_service")
