@@ -7,8 +7,8 @@ find every phrase seen ``min_count`` times or more, whatever the size of the cor
 1. Each task sends a summary of its phrases, as hashes with counts, to each hash partition.
    A partition merges its summaries as Misra and Gries do: whenever there are more
    counters than its capacity, all are lowered by the same amount and empty ones are
-   dropped.  The capacity exceeds the partition's phrase occurrences divided by
-   ``min_count``, so what is taken off a counter in all stays below ``min_count`` and
+   dropped.  The capacity is ``ROOM`` times the phrase occurrences merged so far divided by
+   ``min_count``.  What is taken off a counter in all stays below ``min_count``, so
    each frequent phrase survives.  Survivors are marked in a bitmap of fixed size.
 2. Phrases marked there are counted exactly, by their words.  Others that share a
    place in the bitmap cost work, but change no result.
@@ -38,7 +38,8 @@ _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(GAPS + BREAKS)] = False
 _IS_BREAK = np.zeros(256, bool)
 _IS_BREAK[list(BREAKS)] = True
-FLUSH = 4_000_000  # phrases a task holds before it sends them
+FLUSH = 2_000_000  # phrases a task holds before it sends them
+ROOM = 10
 
 
 class PhraseWindows:
@@ -103,12 +104,13 @@ def add_counters(keys: np.ndarray, counts: np.ndarray, more: np.ndarray, n: np.n
     return distinct, np.bincount(where, weights=np.concatenate([counts, n]), minlength=len(distinct)).astype(np.int64)
 
 
-def lower_counters(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Lower all counters by the same amount until at most ``capacity`` are left above zero.
-    Returns them and the amount, which is at most what all add up to over ``capacity`` + 1."""
+def lower_counters(keys: np.ndarray, counts: np.ndarray, capacity: int, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Lower all counters by the same amount, ``most`` or less, until at most ``capacity`` are
+    left above zero.  Returns them and the amount, which is at most what all add up to
+    divided by ``capacity`` + 1."""
     if len(keys) <= capacity:
         return keys, counts, 0
-    taken = int(np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1])
+    taken = min(int(np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]), most)
     left = counts > taken
     return keys[left], counts[left] - taken, taken
 
@@ -127,9 +129,9 @@ def surviving_phrases(texts: DataFrame, min_count: int, longest: int, map_bits:
             filled = np.flatnonzero(np.diff(bounds))
             slices = [slice(bounds[p], bounds[p + 1]) for p in filled]
             return pa.RecordBatch.from_arrays(
-                [pa.array(filled, pa.int32()), pa.array([int(counts[s].sum()) for s in slices]), pa.array([s.stop - s.start for s in slices], pa.int64()),
+                [pa.array(filled, pa.int32()), pa.array([s.stop - s.start for s in slices], pa.int64()),
                  pa.array([_pack(np.diff(place[s], prepend=np.uint64(0))) for s in slices]), pa.array([_pack(counts[s] - 1) for s in slices])],
-                ["part", "mass", "n", "places", "more"])
+                ["part", "n", "places", "more"])
 
         pending, held = [], 0
         for batch in batches:
@@ -145,9 +147,6 @@ def surviving_phrases(texts: DataFrame, min_count: int, longest: int, map_bits:
         if held:
             yield packed()
 
-    sent = stage(texts.mapInArrow(summaries, "part int, mass long, n long, places binary, more binary"), "summaries")
-    mass = {r["part"]: r["mass"] for r in sent.groupBy("part").agg(F.sum("mass").alias("mass")).collect()}
-
     def merge(batches):
         def survivors():
             found = keys[counts + lost >= min_count] >> np.uint64(32 - (map_bits - part_bits))
@@ -161,18 +160,21 @@ def surviving_phrases(texts: DataFrame, min_count: int, longest: int, map_bits:
                 if row["part"] != part:
                     if part is not None:
                         yield survivors()
-                    part, keys, counts, lost = row["part"], np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+                    part, keys, counts, mass, lost = row["part"], np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, 0
                 places = np.cumsum(_unpack(row["places"], row["n"]), dtype=np.uint64)
-                keys, counts = add_counters(keys, counts, places, _unpack(row["more"], row["n"]).astype(np.int64) + 1)
-                keys, counts, taken = lower_counters(keys, counts, 2 * mass[part] // min_count + 1)
+                n = _unpack(row["more"], row["n"]).astype(np.int64) + 1
+                mass += int(n.sum())
+                keys, counts = add_counters(keys, counts, places, n)
+                keys, counts, taken = lower_counters(keys, counts, ROOM * mass // min_count + 1, min_count - 1 - lost)
                 lost += taken
         if part is not None:
             yield survivors()
 
+    sent = texts.mapInArrow(summaries, "part int, n long, places binary, more binary")
     marked = sent.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "part int, marks binary")
     bitmap = np.zeros((1 << part_bits, 1 << (map_bits - part_bits - 3)), np.uint8)
-    for row in marked.toLocalIterator():
-        bitmap[row["part"]] = np.frombuffer(pa.decompress(bytes(row["marks"]), decompressed_size=bitmap.shape[1], codec="zstd", asbytes=True), np.uint8)
+    for row in marked.toArrow().to_pylist():  # as large as the bitmap at most
+        bitmap[row["part"]] = np.frombuffer(pa.decompress(row["marks"], decompressed_size=bitmap.shape[1], codec="zstd", asbytes=True), np.uint8)
     return bitmap.ravel()
 
 
@@ -184,24 +186,37 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str =
     marks = texts.sparkSession.sparkContext.broadcast(surviving_phrases(texts, min_count, longest, map_bits))
 
     def count(batches):
+        columns = ["lang", "size", "phrase", "n"]
+
+        def added_up():
+            table = pa.Table.from_batches(pending).group_by(columns[:3]).aggregate([("n", "sum")])
+            return table.rename_columns(columns).combine_chunks().to_batches()
+
+        pending, held = [], 0
         for batch in batches:
-            languages = batch.column(0).dictionary_encode()
-            salts, codes = _language_salts(batch.column(0)), languages.indices.to_numpy()
-            names = languages.dictionary
-            for low, high, data, offsets in text_chunks(batch.column(1), limit=1 << 22):
+            salts, languages = _language_salts(batch.column(0)), batch.column(0).dictionary_encode()
+            codes, names = languages.indices.to_numpy(), languages.dictionary
+            for low, high, data, offsets in text_chunks(batch.column(1), limit=1 << 21):
                 windows = PhraseWindows(data, offsets, salts[low:high])
                 words = np.bincount(codes[low:high][windows.text], minlength=len(names))
-                yield pa.RecordBatch.from_arrays(
-                    [names, pa.array(np.zeros(len(names)), pa.int32()), pa.array([""] * len(names)), pa.array(words)], ["lang", "size", "phrase", "n"])
+                pending.append(pa.RecordBatch.from_arrays([names, pa.array(np.zeros(len(names)), pa.int32()), pa.array([""] * len(names)), pa.array(words)], columns))
                 for size in range(1, longest + 1):
                     at, hashes = windows.phrases(size)
                     place = (hashes >> np.uint64(64 - map_bits)).astype(np.int64)
                     hit = np.flatnonzero(marks.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
                     _, first, n = np.unique(hashes[hit], return_index=True, return_counts=True)
                     at = at[hit][first]
-                    yield pa.RecordBatch.from_arrays(
-                        [names.take(pa.array(codes[low:high][windows.text[at]])), pa.array(np.full(len(at), size), pa.int32()),
-                         windows.texts_of(at, size), pa.array(n)], ["lang", "size", "phrase", "n"])
+                    pending.append(pa.RecordBatch.from_arrays([names.take(pa.array(codes[low:high][windows.text[at]])), pa.array(np.full(len(at), size), pa.int32()),
+                                                               windows.texts_of(at, size), pa.array(n)], columns))
+                    held += len(at)
+                if held > FLUSH // 2:
+                    pending = added_up()
+                    held = sum(len(p) for p in pending)
+                    if held > FLUSH // 4:
+                        yield from pending
+                        pending, held = [], 0
+        if pending:
+            yield from added_up()
 
     return (texts.mapInArrow(count, "lang string, size int, phrase string, n long")
             .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= F.when(F.col("size") == 0, 0).otherwise(min_count)))

@@ -173,7 +173,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) ->
     within = F.lit(False)
     for label, n in sizes.items():
         within |= (F.col("label") == label) & (share < int(1_000_000 * min(1.0, rows_per_label / n)))
-    return docs.where("text is not null").join(known.where(within), "id").select("text", "label"), sizes
+    # the chosen ids are few enough to be sent to every task: about twice rows_per_label at most
+    return docs.where("text is not null").join(F.broadcast(known.where(within)), "id").select("text", "label"), sizes
 
 
 def _telling_features(sample: DataFrame, texts: dict[int, int], min_texts: int, max_features: int) -> np.ndarray:
@@ -246,10 +247,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 800
                     lost.append([list(l) for _, l in sorted(changes)])
                 nested = pa.list_(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).slice(low, high - low), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(feature)),
+                    [batch.column(1).slice(low, high - low), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(feature, pa.int32())),
                      pa.array(gained, nested), pa.array(lost, nested)], ["label", "features", "gained", "lost"])
 
-    rows = sample.mapInArrow(to_features, "label int, features array<long>, gained array<array<long>>, lost array<array<long>>").toArrow()
+    rows = sample.mapInArrow(to_features, "label int, features array<int>, gained array<array<long>>, lost array<array<long>>").toArrow()
     toxic = rows["label"].to_numpy().astype(float)
     width = len(vocabulary.hashes)
     row, column = _matrix(rows["features"].to_numpy())

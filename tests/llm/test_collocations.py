@@ -62,7 +62,7 @@ def test_counters_keep_every_frequent_key():
     keys, counts, lost = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
     for part in np.array_split(stream, 30):
         keys, counts = add_counters(keys, counts, *np.unique(part, return_counts=True))
-        keys, counts, taken = lower_counters(keys, counts, len(stream) // 100 + 1)
+        keys, counts, taken = lower_counters(keys, counts, len(stream) // 100 + 1, 99 - lost)
         lost += taken
         assert len(keys) <= len(stream) // 100 + 1
     assert 0 < lost < 100
