@@ -4,14 +4,8 @@ Texts are lower-cased (A-Z) and cut into pieces at punctuation and line ends; ph
 do not cross pieces.  Everything is counted per language.  Two passes over the texts
 find every phrase seen ``min_count`` times or more, whatever the size of the corpus:
 
-1. Each task sends a summary of its phrases, as hashes with counts, to each hash partition.
-   A partition merges its summaries as Misra and Gries do: whenever there are more
-   counters than its capacity, all are lowered by the same amount and empty ones are
-   dropped.  The capacity is ``ROOM`` times the phrase occurrences merged so far divided by
-   ``min_count``.  What is taken off a counter in all stays below ``min_count``, so
-   each frequent phrase survives.  Survivors are marked in a bitmap of fixed size.
-2. Phrases marked there are counted exactly, by their words.  Others that share a
-   place in the bitmap cost work, but change no result.
+1. Summaries of the phrases' hashes mark all that are frequent, and few others.
+2. Phrases marked so are counted exactly, by their words.
 
 A phrase is scored at its weakest cut: ``floor(1000 * a * n / (l * r))`` with the counts of
 the phrase, of all words, and of the parts on either side.  Phrases that only occur within one
@@ -29,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel.llm.bytesets import LOWER, SpanHasher, mix, text_chunks
+from carrel.llm.marks import mark_frequent
 from carrel.llm.staging import stage
 from carrel.sources.tables import load_table
 
@@ -38,8 +33,7 @@ _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(GAPS + BREAKS)] = False
 _IS_BREAK = np.zeros(256, bool)
 _IS_BREAK[list(BREAKS)] = True
-FLUSH = 2_000_000  # phrases a task holds before it sends them
-ROOM = 10
+FLUSH = 1_000_000  # phrases a task holds before it sends them
 
 
 class PhraseWindows:
@@ -88,102 +82,19 @@ def _language_salts(languages: pa.Array) -> np.ndarray:
     return salts[codes.indices.to_numpy()]
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Small 32-bit numbers in few bytes: highest bytes first, which are mostly zero."""
-    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, n: int) -> np.ndarray:
-    raw = np.frombuffer(pa.decompress(packed, decompressed_size=4 * n, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(raw.reshape(4, n).T).view("<u4").ravel()
-
-
-def add_counters(keys: np.ndarray, counts: np.ndarray, more: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge two sets of counters, adding up those of equal keys."""
-    distinct, where = np.unique(np.concatenate([keys, more]), return_inverse=True)
-    return distinct, np.bincount(where, weights=np.concatenate([counts, n]), minlength=len(distinct)).astype(np.int64)
-
-
-def lower_counters(keys: np.ndarray, counts: np.ndarray, capacity: int, most: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Lower all counters by the same amount, ``most`` or less, until at most ``capacity`` are
-    left above zero.  Returns them and the amount, which is at most what all add up to
-    divided by ``capacity`` + 1."""
-    if len(keys) <= capacity:
-        return keys, counts, 0
-    taken = min(int(np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]), most)
-    left = counts > taken
-    return keys[left], counts[left] - taken, taken
-
-
-def surviving_phrases(texts: DataFrame, min_count: int, longest: int, map_bits: int) -> np.ndarray:
-    """A bitmap (one byte for eight places, a place for each beginning of a hash) that marks
-    all phrases of ``texts`` (``lang``, ``text``) seen ``min_count`` times or more."""
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_bits = min(max((parts - 1).bit_length(), 1), map_bits - 3)
-
-    def summaries(batches):
-        def packed():
-            hashes, counts = np.unique(np.concatenate(pending) >> np.uint64(32 - part_bits), return_counts=True)
-            part, place = hashes >> np.uint64(32), hashes & np.uint64(0xFFFFFFFF)
-            bounds = np.searchsorted(part, np.arange((1 << part_bits) + 1, dtype=np.uint64))
-            filled = np.flatnonzero(np.diff(bounds))
-            slices = [slice(bounds[p], bounds[p + 1]) for p in filled]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(filled, pa.int32()), pa.array([s.stop - s.start for s in slices], pa.int64()),
-                 pa.array([_pack(np.diff(place[s], prepend=np.uint64(0))) for s in slices]), pa.array([_pack(counts[s] - 1) for s in slices])],
-                ["part", "n", "places", "more"])
-
-        pending, held = [], 0
-        for batch in batches:
-            salts = _language_salts(batch.column(0))
-            for low, high, data, offsets in text_chunks(batch.column(1)):
-                windows = PhraseWindows(data, offsets, salts[low:high])
-                for size in range(1, longest + 1):
-                    pending.append(windows.phrases(size)[1])
-                    held += len(pending[-1])
-                if held > FLUSH:
-                    yield packed()
-                    pending, held = [], 0
-        if held:
-            yield packed()
-
-    def merge(batches):
-        def survivors():
-            found = keys[counts + lost >= min_count] >> np.uint64(32 - (map_bits - part_bits))
-            places = np.zeros(1 << (map_bits - part_bits), bool)
-            places[found.astype(np.int64)] = True
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([pa.compress(np.packbits(places).tobytes(), codec="zstd", asbytes=True)])], ["part", "marks"])
-
-        part = None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["part"] != part:
-                    if part is not None:
-                        yield survivors()
-                    part, keys, counts, mass, lost = row["part"], np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, 0
-                places = np.cumsum(_unpack(row["places"], row["n"]), dtype=np.uint64)
-                n = _unpack(row["more"], row["n"]).astype(np.int64) + 1
-                mass += int(n.sum())
-                keys, counts = add_counters(keys, counts, places, n)
-                keys, counts, taken = lower_counters(keys, counts, ROOM * mass // min_count + 1, min_count - 1 - lost)
-                lost += taken
-        if part is not None:
-            yield survivors()
-
-    sent = texts.mapInArrow(summaries, "part int, n long, places binary, more binary")
-    marked = sent.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "part int, marks binary")
-    bitmap = np.zeros((1 << part_bits, 1 << (map_bits - part_bits - 3)), np.uint8)
-    for row in marked.toArrow().to_pylist():  # as large as the bitmap at most
-        bitmap[row["part"]] = np.frombuffer(pa.decompress(row["marks"], decompressed_size=bitmap.shape[1], codec="zstd", asbytes=True), np.uint8)
-    return bitmap.ravel()
-
-
 def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", min_count: int = 100,
                   longest: int = 5, map_bits: int = 27) -> DataFrame:
     """Exact counts of all phrases of one to ``longest`` words seen ``min_count`` times or more:
     ``lang``, ``size`` (words), ``phrase``, ``n``.  A row of size 0 counts a language's words."""
     texts = docs.select(F.coalesce(docs[lang_column], F.lit("und")).alias("lang"), docs[text_column].alias("text")).where("text is not null")
-    marks = texts.sparkSession.sparkContext.broadcast(surviving_phrases(texts, min_count, longest, map_bits))
+
+    def hashes_of(batch):
+        salts = _language_salts(batch.column(0))
+        for low, high, data, offsets in text_chunks(batch.column(1)):
+            windows = PhraseWindows(data, offsets, salts[low:high])
+            yield from (windows.phrases(size)[1] for size in range(1, longest + 1))
+
+    marks = texts.sparkSession.sparkContext.broadcast(mark_frequent(texts, hashes_of, min_count, map_bits))
 
     def count(batches):
         columns = ["lang", "size", "phrase", "n"]
@@ -202,17 +113,16 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str =
                 pending.append(pa.RecordBatch.from_arrays([names, pa.array(np.zeros(len(names)), pa.int32()), pa.array([""] * len(names)), pa.array(words)], columns))
                 for size in range(1, longest + 1):
                     at, hashes = windows.phrases(size)
-                    place = (hashes >> np.uint64(64 - map_bits)).astype(np.int64)
-                    hit = np.flatnonzero(marks.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1)
+                    hit = np.flatnonzero(marks.value.has(hashes))
                     _, first, n = np.unique(hashes[hit], return_index=True, return_counts=True)
                     at = at[hit][first]
                     pending.append(pa.RecordBatch.from_arrays([names.take(pa.array(codes[low:high][windows.text[at]])), pa.array(np.full(len(at), size), pa.int32()),
                                                                windows.texts_of(at, size), pa.array(n)], columns))
                     held += len(at)
-                if held > FLUSH // 2:
+                if held > FLUSH:
                     pending = added_up()
                     held = sum(len(p) for p in pending)
-                    if held > FLUSH // 4:
+                    if held > FLUSH // 2:
                         yield from pending
                         pending, held = [], 0
         if pending:

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from carrel.llm.bytesets import IN_WORD, SpanHasher, mix, text_chunks, word_spans
 from carrel.llm.components import connected_components
+from carrel.llm.marks import mark_frequent
 from carrel.llm.staging import stage
 from carrel.sources.tables import load_table
 
@@ -156,42 +157,46 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
 def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int | None = None, near_words: int = 8) -> DataFrame:
     """Classes of different lines that are close: ``node`` (a line's hash), ``component``."""
 
-    def keys_of(batches):
-        for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
-                starts, ends, _ = line_spans(data, offsets)
-                long = ends - starts >= near_bytes
-                starts, ends = starts[long], ends[long]
-                hasher = SpanHasher(data)
-                lines, first = np.unique(hasher.spans(starts, ends), return_index=True)
-                starts, ends = starts[first], ends[first]
-                for own, keys in growing_segment_keys(hasher, starts, ends, edits, grow_from):
-                    yield pa.RecordBatch.from_arrays([pa.array((keys << np.uint64(1)).view(np.int64)), pa.array(lines[own].view(np.int64))], ["key", "line"])
-                if grow_from is not None:  # odd keys: lines around a gap of several words
-                    words, worded, low, high = line_words(data, offsets, starts, ends, near_words)
-                    for own, keys in gap_keys(words, low, high, near_words // 2):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array((keys | np.uint64(1)).view(np.int64)), pa.array(lines[worded[own]].view(np.int64))], ["key", "line"])
-
-    keys = texts.mapInArrow(keys_of, "key bigint, line bigint")
-    meeting = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    every = stage(keys.join(meeting.select("key", "low"), "key").distinct(), "segments")
-    met, worded = every.where("key & 1 = 0"), every.where("key & 1 = 1").select("line").distinct()
-
     def lines_of(batches):
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
+            for _, _, data, offsets in text_chunks(batch.column(0), limit=1 << 21):
                 starts, ends, _ = line_spans(data, offsets)
                 long = ends - starts >= near_bytes
                 lines, first = np.unique(SpanHasher(data).spans(starts[long], ends[long]), return_index=True)
                 body = [data[a:b].tobytes() for a, b in zip(starts[long][first], ends[long][first])]
-                most = allowed_edits((ends - starts)[long][first], edits, grow_from)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.view(np.int64)), pa.array(body, pa.binary()), pa.array(most, pa.int32())], ["line", "body", "edits"])
+                yield pa.RecordBatch.from_arrays([pa.array(lines.view(np.int64)), pa.array(body, pa.binary())], ["line", "body"])
+
+    def keys_of(batch):
+        """Keys of a batch of lines, and the row of each.  Odd keys are lines around a gap of several words."""
+        for low, _, data, offsets in text_chunks(batch.column(1), limit=1 << 20):
+            starts, ends, hasher = offsets[:-1], offsets[1:], SpanHasher(data)
+            found = [(own, keys & ~np.uint64(1)) for own, keys in growing_segment_keys(hasher, starts, ends, edits, grow_from)]
+            if grow_from is not None:
+                words, worded, first, last = line_words(data, offsets, starts, ends, near_words)
+                found += [(worded[own], keys | np.uint64(1)) for own, keys in gap_keys(words, first, last, near_words // 2)]
+            if found:
+                yield low + np.concatenate([own for own, _ in found]), np.concatenate([keys for _, keys in found])
+
+    # Every different line makes its keys once.  Most keys belong to one line alone; so only their
+    # first bits are sent, and whole keys only where two lines may share them.
+    distinct = stage(texts.mapInArrow(lines_of, "line bigint, body binary").groupBy("line").agg(F.first("body").alias("body")), "distinct-lines")
+    marks = texts.sparkSession.sparkContext.broadcast(mark_frequent(distinct, lambda batch: (keys for _, keys in keys_of(batch)), 2))
+
+    def shared_keys(batches):
+        for batch in batches:
+            for own, keys in keys_of(batch):
+                shared = marks.value.has(keys)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[shared].view(np.int64)), batch.column(0).take(pa.array(own[shared]))], ["key", "line"])
 
-    bodies = stage(texts.mapInArrow(lines_of, "line bigint, body binary, edits int")
-                   .join(every.select("line").distinct(), "line").groupBy("line")
-                   .agg(F.first("body").alias("body"), F.first("edits").alias("edits")).withColumn("size", F.length("body")), "bodies")
+    keys = stage(distinct.mapInArrow(shared_keys, "key bigint, line bigint"), "segments")
+    meeting = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    every = stage(keys.join(meeting.select("key", "low"), "key").distinct(), "meeting")
+    met, worded = every.where("key & 1 = 0"), every.where("key & 1 = 1").select("line").distinct()
+    size = F.length("body")
+    most = F.lit(edits)
+    for doubled in range(32 if grow_from is not None else 0):
+        most = most + F.when(size >= F.lit(grow_from << doubled), 1).otherwise(0)
+    bodies = stage(distinct.join(every.select("line").distinct(), "line").select("line", "body", most.alias("edits"), size.alias("size")), "bodies")
 
     def compare(batches):
         for batch in batches:

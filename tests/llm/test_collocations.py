@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from carrel.llm.collocations import add_counters, collocations, lower_counters
+from carrel.llm.collocations import collocations
+from carrel.llm.marks import add_counters, lower_counters
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n int, size int"
 
