@@ -60,9 +60,10 @@ def window_keys(signs: np.ndarray, offsets: np.ndarray, size: int, bits: int, fi
 
 
 def count_windows(texts: DataFrame, keys_of) -> DataFrame:
-    """Count the windows of all texts (one string column).
+    """Count the windows of all texts, the first column.
 
-    ``keys_of(bytes, offsets)`` gives the windows of a chunk.  A task adds up its
+    ``keys_of(bytes, offsets, ...)`` gives the windows of a chunk; it also gets the chunk's values of
+    any further columns.  A task adds up its
     own counts in sorted arrays first and sends one row for each window of a few
     megabytes of text, then Spark adds up the rows.  Returns ``key``, ``n``."""
 
@@ -76,8 +77,9 @@ def count_windows(texts: DataFrame, keys_of) -> DataFrame:
             return distinct, np.bincount(where, weights=weight, minlength=len(distinct)).astype(np.int64)
 
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
-                pending.append(np.unique(keys_of(data, offsets), return_counts=True))
+            for low, high, data, offsets in text_chunks(batch.column(0)):
+                others = [column.slice(low, high - low) for column in batch.columns[1:]]
+                pending.append(np.unique(keys_of(data, offsets, *others), return_counts=True))
                 if sum(len(k) for k, _ in pending) > max(500_000, len(keys)):
                     keys, counts = merged()
                     pending.clear()
