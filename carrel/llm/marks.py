@@ -33,9 +33,16 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
 
 
 def add_counters(keys: np.ndarray, counts: np.ndarray, more: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge two sets of counters, adding up those of equal keys."""
-    distinct, where = np.unique(np.concatenate([keys, more]), return_inverse=True)
-    return distinct, np.bincount(where, weights=np.concatenate([counts, n]), minlength=len(distinct)).astype(np.int64)
+    """Merge two sets of counters, adding up those of equal keys.  Keys have 32 bits; a count stops
+    at the largest number of 32 bits.  Key and count are sorted as one number."""
+    low = np.uint64(0xFFFFFFFF)
+    both = np.concatenate([keys, more]).astype(np.uint64) << np.uint64(32) | np.minimum(np.concatenate([counts, n]).astype(np.uint64), low)
+    both.sort()
+    if not len(both):
+        return keys, counts
+    merged = both >> np.uint64(32)
+    first = np.concatenate([[0], np.flatnonzero(merged[1:] != merged[:-1]) + 1])
+    return merged[first], np.add.reduceat(both & low, first).astype(np.int64)
 
 
 def lower_counters(keys: np.ndarray, counts: np.ndarray, capacity: int, most: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -97,20 +104,28 @@ def mark_frequent(rows: DataFrame, hashes_of, min_count: int, bits: int = 27) ->
             places[found.astype(np.int64)] = True
             return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([pa.compress(np.packbits(places).tobytes(), codec="zstd", asbytes=True)])], ["part", "marks"])
 
-        part = None
+        def merged():
+            more, n = (np.concatenate(column) for column in zip(*pending))
+            found = lower_counters(*add_counters(keys, counts, more, n), ROOM * mass // min_count + 1, min_count - 1 - lost)
+            return found[0], found[1], lost + found[2]
+
+        part, pending = None, []
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["part"] != part:
+            for row in zip(*(batch.column(i) for i in range(4))):
+                own, size, places, more = (value.as_py() for value in row)
+                if own != part:
                     if part is not None:
+                        keys, counts, lost = merged()
                         yield survivors()
-                    part, keys, counts, mass, lost = row["part"], np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, 0
-                places = np.cumsum(_unpack(row["places"], row["n"]), dtype=np.uint64)
-                n = _unpack(row["more"], row["n"]).astype(np.int64) + 1
-                mass += int(n.sum())
-                keys, counts = add_counters(keys, counts, places, n)
-                keys, counts, taken = lower_counters(keys, counts, ROOM * mass // min_count + 1, min_count - 1 - lost)
-                lost += taken
+                    part, keys, counts, mass, lost, pending, held = own, np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, 0, [], 0
+                if held > max(FLUSH, len(keys)):  # a merge costs as much as there is, so it waits for as much again
+                    keys, counts, lost = merged()
+                    pending, held = [], 0
+                pending.append((np.cumsum(_unpack(places, size), dtype=np.uint64), _unpack(more, size).astype(np.int64) + 1))
+                held += size
+                mass += int(pending[-1][1].sum())
         if part is not None:
+            keys, counts, lost = merged()
             yield survivors()
 
     sent = rows.mapInArrow(summaries, "part int, n long, places binary, more binary")
