@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.llm.staging import stage
+from carrel.llm.staging import settled, stage
 
 
+@settled("components")
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of the links (``a``, ``b``): one row per linked ``node`` with the smallest
     node of its ``component``.

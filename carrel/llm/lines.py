@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from carrel.llm.bytesets import IN_WORD, SpanHasher, mix, text_chunks, word_spans
 from carrel.llm.components import connected_components
 from carrel.llm.marks import mark_frequent
-from carrel.llm.staging import stage
+from carrel.llm.staging import settled, stage
 from carrel.sources.tables import load_table
 
 
@@ -154,6 +154,7 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
     return close & (np.abs(sizes[:, 0] - sizes[:, 1]) <= edits)
 
 
+@settled("line-classes")
 def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int | None = None, near_words: int = 8) -> DataFrame:
     """Classes of different lines that are close: ``node`` (a line's hash), ``component``."""
 
@@ -236,6 +237,7 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int |
     return connected_components(links.unionByName(verified(rest)))
 
 
+@settled("around-gaps")
 def _around_gaps(bodies: DataFrame, lines: DataFrame, steps: tuple[int, ...] = (32, 1), near_words: int = 0) -> DataFrame:
     """Links (``a``, ``b``) that join those of the ``lines`` that are one edit apart, or one
     word if ``near_words`` is given.  Wide gaps first leave out lines that have no partner."""
@@ -258,6 +260,7 @@ def _around_gaps(bodies: DataFrame, lines: DataFrame, steps: tuple[int, ...] = (
     return met.where("line != first").select(F.col("line").alias("a"), F.col("first").alias("b")).distinct()
 
 
+@settled("copies")
 def _copied_documents(places: DataFrame, classes: DataFrame, share: float) -> DataFrame:
     """Groups of documents (``node``, ``component``) with more than ``share`` of their different
     lines in common.  Each is compared with those in which its lines stand first; of
@@ -273,6 +276,7 @@ def _copied_documents(places: DataFrame, classes: DataFrame, share: float) -> Da
                                 .where(F.size(F.array_intersect("lines_a", "lines_b")) > F.col("least")))
 
 
+@settled("repeated-lines")
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", edits: int = 1,
                    near_bytes: int = 30, spread: float = 0.0, grow_from: int | None = 60) -> DataFrame:
     """One row per document: the id, ``n_lines``, ``n_removed`` and ``removed``, the numbers
@@ -303,7 +307,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     held = (places.groupBy("row", "class").agg(F.sort_array(F.collect_list("place")).alias("at"))
             .join(classes, "class").withColumn("owner", F.col("row")))
     if spread > 0:
-        copies = stage(_copied_documents(places, classes, spread), "copies")
+        copies = _copied_documents(places, classes, spread)
         for side in ("owner", "origin"):
             group = copies.select(F.col("node").alias(side), F.col("component").alias("group"))
             held = held.join(group, side, "left").withColumn(side, F.coalesce("group", side)).drop("group")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from carrel.llm.bytesets import LOWER, SpanHasher, shingle_hashes, text_chunks, word_spans
 from carrel.llm.components import connected_components
-from carrel.llm.staging import stage
+from carrel.llm.staging import settled, stage
 from carrel.sources.tables import load_table
 
 #: Part of the hash range whose shingles are counted; a little more than a prefix.
@@ -122,6 +122,7 @@ def _possible(percent: int) -> Column:
     return (100 * small >= percent * large) & (differ * (100 + percent) <= (100 - percent) * (F.col("a.n") + F.col("b.n")))
 
 
+@settled("similar")
 def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: the id, ``n_shingles`` and ``component_id``, the smallest id
