@@ -8,7 +8,10 @@ segment of an equally long or slightly shorter line could stand.  Lines that mee
 there are compared by a bit-parallel edit distance on the diagonals within reach: first
 each with one line of its place, then what is still apart.  For one edit, the latter are
 matched by what is left of a line around a gap, so templates with changing numbers
-cost no pairs; with more edits allowed, they are compared pair by pair.
+cost no pairs.  With more edits allowed, lines must also agree in a part of a bitmap: it
+holds the parity of each pair of neighbouring bytes, of which an edit changes four at most,
+so of 4 * edits + 1 parts, one is the same in close lines.  Thus a common segment is split
+by what else stands in its lines, and only pairs whose bitmaps are close are compared.
 
 From ``grow_from`` bytes on, the edits allowed grow with the length of the shorter
 line: by one there, and by one more each time the length doubles.  Then lines of
@@ -42,6 +45,10 @@ from carrel.llm.staging import settled, stage
 from carrel.sources.tables import load_table
 
 
+#: Length of the bitmaps that tell lines with a common segment apart.
+PARITY_BITS = 512
+
+
 def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of every line, empty ones included."""
     breaks = np.flatnonzero(data == 10)
@@ -111,6 +118,25 @@ def growing_segment_keys(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarra
             yield own[numbers], keys
 
 
+def pair_parity(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each line ``PARITY_BITS`` flags: whether pairs of neighbouring bytes with that hash
+    stand in it an odd number of times.  An edit flips four flags at most."""
+    line = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    inside = np.flatnonzero(line[1:] == line[:-1])
+    pairs = data[inside].astype(np.uint64) << np.uint64(8) | data[inside + 1].astype(np.uint64)
+    bit = (mix(pairs) % np.uint64(PARITY_BITS)).astype(np.int64)
+    counts = np.bincount(line[inside] * PARITY_BITS + bit, minlength=(len(offsets) - 1) * PARITY_BITS)
+    return (counts & 1).astype(bool).reshape(-1, PARITY_BITS)
+
+
+def parity_parts(flags: np.ndarray, edits: int) -> np.ndarray:
+    """A hash of each of the 4 * ``edits`` + 1 parts of each line's flags."""
+    parts = min(4 * edits + 1, PARITY_BITS)
+    weights = mix(np.arange(1, PARITY_BITS + 1, dtype=np.uint64))
+    sums = np.add.reduceat(np.where(flags, weights, np.uint64(0)), np.arange(parts) * PARITY_BITS // parts, axis=1)
+    return mix(sums + np.arange(parts, dtype=np.uint64) + np.uint64(edits << 16))
+
+
 def line_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                near_words: int) -> tuple[SpanHasher, np.ndarray, np.ndarray, np.ndarray]:
     """A hasher of word sequences; the numbers of the lines with ``near_words`` words or
@@ -231,8 +257,30 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int |
     if edits == 1 and grow_from is None:
         return connected_components(links.unionByName(_around_gaps(bodies, apart.join(several, "key").select("line").distinct())))
     apart = stage(apart.join(several, "key"), "apart")
-    rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                                  & (F.abs(F.col("a.size") - F.col("b.size")) <= F.least("a.edits", "b.edits")))
+
+    def bitmaps(batches):
+        for batch in batches:
+            for low, high, data, offsets in text_chunks(batch.column(1), limit=1 << 18):
+                flags, length = pair_parity(data, offsets), np.diff(offsets)
+                words = np.packbits(flags, axis=1, bitorder="little").view(np.int64)
+                most = allowed_edits(length, edits, grow_from)
+                for allowed in range(edits, int(most.max(initial=edits)) + 1):
+                    own = np.flatnonzero((most >= allowed) & (allowed_edits(length - allowed, edits, grow_from) <= allowed))
+                    parts = parity_parts(flags[own], allowed).view(np.int64)
+                    lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * v.shape[1], pa.int32()), pa.array(v.ravel()))
+                             for v in (words[own], parts)]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own + low)), *lists], ["line", "parity", "parts"])
+
+    marked = stage(bodies.select("line", "body").join(apart.select("line").distinct(), "line")
+                   .mapInArrow(bitmaps, "line bigint, parity array<bigint>, parts array<bigint>"), "bitmaps")
+    split = stage(apart.join(marked.select("line", F.explode("parts").alias("part")), "line")
+                  .select(F.xxhash64("key", "part").alias("key"), "line", "component", "size", "edits"), "split")
+    several = split.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other").select("key")
+    split = stage(split.join(several, "key").join(marked.select("line", "parity").dropDuplicates(["line"]), "line"), "split")
+    reach = F.least("a.edits", "b.edits")
+    flipped = sum((F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    rest = (split.alias("a").join(split.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
+                                  & (F.abs(F.col("a.size") - F.col("b.size")) <= reach) & (flipped <= 4 * reach))
             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
     return connected_components(links.unionByName(verified(rest)))
 

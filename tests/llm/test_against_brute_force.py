@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carrel.llm.bytesets import SpanHasher
-from carrel.llm.lines import close_lines, repeated_lines, within_edits
+from carrel.llm.lines import close_lines, pair_parity, parity_parts, repeated_lines, within_edits
 from carrel.llm.mixing import mix_sources
 from carrel.llm.neighbours import nearest_neighbours
 from carrel.llm.ppm import score_texts
@@ -260,3 +260,20 @@ def test_word_frequency_baseline(spark):
         base = sum(math.log10((counts[t] + 0.5) / (n + 0.5 * (distinct + 1))) for t in tokens)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in counts for t in tokens), n)
         assert math.isclose(r.base_score, base) and r.score < 0
+
+def test_close_lines_share_a_part_of_their_bitmaps():
+    draw = np.random.default_rng(3)
+    for edits in (2, 3, 5):
+        lines = []
+        for _ in range(50):
+            line = draw.integers(97, 101, 70).tolist()
+            other = list(line)
+            for _ in range(edits):
+                at, kind = draw.integers(len(other)), int(draw.integers(3))
+                # kind 0 inserts, 1 replaces and 2 removes a byte
+                other[at:at + (kind > 0)] = draw.integers(97, 101, int(kind < 2)).tolist()
+            lines += [bytes(line), bytes(other)]
+        flags = pair_parity(np.frombuffer(b"".join(lines), np.uint8), np.cumsum([0, *map(len, lines)]))
+        assert ((flags[::2] != flags[1::2]).sum(axis=1) <= 4 * edits).all()
+        parts = parity_parts(flags, edits)
+        assert (parts[::2] == parts[1::2]).any(axis=1).all()
