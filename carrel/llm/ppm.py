@@ -146,7 +146,7 @@ def window_values(windows: DataFrame, size: int) -> DataFrame:
 
 @settled("text-scores")
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text",
-                context_bytes: int = 5, frequent_windows: int = 1 << 20, frequent_words: int = 1 << 20) -> DataFrame:
+                context_bytes: int = 5, frequent_windows: int = 1 << 22, frequent_words: int = 1 << 20) -> DataFrame:
     """Learn from the rows where ``held_out`` is false and score all rows.
 
     Returns the id, ``held_out``, ``n_tokens`` (words and the end), ``n_known``
