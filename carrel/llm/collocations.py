@@ -128,7 +128,9 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str =
         if pending:
             yield from added_up()
 
-    return (texts.mapInArrow(count, "lang string, size int, phrase string, n long")
+    # Each task sends most of the frequent phrases once, so there are no more tasks than run at a time.
+    few = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    return (few.mapInArrow(count, "lang string, size int, phrase string, n long")
             .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= F.when(F.col("size") == 0, 0).otherwise(min_count)))
 
 

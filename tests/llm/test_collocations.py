@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from carrel.llm.collocations import collocations
+from carrel.llm.collocations import collocations, phrase_counts
 from carrel.llm.marks import add_counters, lower_counters
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n int, size int"
@@ -55,6 +55,14 @@ def test_no_phrases(spark):
     assert collocations(spark.createDataFrame([(1, None, None, "", 0, 0), (2, "", "en", "", 0, 0), (3, "a b c", "en", "", 0, 0)], SCHEMA)).collect() == []
 
 
+def test_phrases_are_added_up_in_few_tasks(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * tasks, numPartitions=10 * tasks).selectExpr("'one two' AS text", "'en' AS lang")
+    sent = rows.rdd.getNumPartitions(), phrase_counts(rows, min_count=5, map_bits=12)
+    assert sent[0] == 10 * tasks and f"Coalesce {tasks}" in sent[1]._jdf.queryExecution().executedPlan().toString()
+    assert {(r.phrase, r.n) for r in sent[1].collect()} == {("", 20 * tasks), ("one", 10 * tasks), ("two", 10 * tasks), ("one two", 10 * tasks)}
+
+
 def test_counters_keep_every_frequent_key():
     random_ = np.random.default_rng(3)
     stream = np.concatenate([random_.integers(0, 5000, 20_000), np.repeat(np.arange(40), 110)]).astype(np.uint64)
