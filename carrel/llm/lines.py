@@ -186,7 +186,7 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int |
 
     def lines_of(batches):
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0), limit=1 << 21):
+            for _, _, data, offsets in text_chunks(batch.column(0), limit=1 << 20):
                 starts, ends, _ = line_spans(data, offsets)
                 long = ends - starts >= near_bytes
                 lines, first = np.unique(SpanHasher(data).spans(starts[long], ends[long]), return_index=True)

@@ -26,6 +26,7 @@ import struct
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,10 @@ from carrel.sources.tables import load_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Words, arcs and other results that one task remembers before it starts afresh.
-MEMORY_ENTRIES = 250_000
+#: Words, or arcs, that one task remembers.
+MEMORY_ENTRIES = 120_000
+#: Texts encoded at a time.
+TEXTS_AT_ONCE = 100
 
 
 @lru_cache(maxsize=1)
@@ -49,7 +52,8 @@ def byte_signs() -> dict[int, str]:
 
 
 class _Memory(dict):
-    """Results by argument, worked out when first asked for, forgotten when full."""
+    """Results by argument, worked out when first asked for.  When full, the later half is
+    forgotten: what is frequent came early."""
 
     def __init__(self, work):
         super().__init__()
@@ -57,7 +61,8 @@ class _Memory(dict):
 
     def __missing__(self, key):
         if len(self) >= MEMORY_ENTRIES:
-            self.clear()
+            for _ in range(len(self) // 2):
+                self.popitem()
         value = self[key] = self.work(key)
         return value
 
@@ -69,31 +74,30 @@ class MergeAutomaton:
         self.ids, self.special = vocabulary, special
         self.labels = {i: token for token, i in (vocabulary | special).items()}
         self.rank: dict[tuple[str, str], int] = {}
-        never = len(merges)
-        # for a token, the pieces that stood at its right (left) edge while it was
-        # being merged, each with the merge that ended it
-        self.right_edge = {token: [(token, never)] for token in vocabulary}
-        self.left_edge = {token: [(token, never)] for token in vocabulary}
+        self.halves: dict[str, tuple[str, str]] = {}
         self.longest = max((len(t.removesuffix(WORD_END)) for t in vocabulary), default=1)
-        for rank, (left, right) in enumerate(merges):
-            self._add_gadget(rank, left, right, never)
+        for rank, pair in enumerate(merges):
+            self.rank[pair], self.halves[pair[0] + pair[1]] = rank, pair
         self.follows = _Memory(self._follows)
         self.words = _Memory(self._encode_word)
 
-    def _add_gadget(self, rank: int, left: str, right: str, never: int) -> None:
-        joined = left + right
-        self.rank[left, right] = rank
-        self.right_edge[joined] = [*self.right_edge[right][:-1], (right, rank), (joined, never)]
-        self.left_edge[joined] = [*self.left_edge[left][:-1], (left, rank), (joined, never)]
+    def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
+        """The pieces that stood at the left (0) or right (1) edge of a token while it was being
+        merged, smallest first, each with the merge that ended it."""
+        pieces = [(token, len(self.rank))]
+        while halves := self.halves.get(token):
+            token = halves[side]
+            pieces.append((token, self.rank[halves]))
+        return pieces[::-1]
 
     def _follows(self, pair: tuple[str, str]) -> bool:
         """Whether the arc from the first to the second token is left.  A merge
         across it happens while both pieces stand at the edge; of two equal merges
         that overlap, the left one comes first."""
-        born_left = -1
-        for left, left_ends in self.right_edge[pair[0]]:
+        born_left, facing = -1, self._edge(pair[1], 0)
+        for left, left_ends in self._edge(pair[0], 1):
             born_right = -1
-            for right, right_ends in self.left_edge[pair[1]]:
+            for right, right_ends in facing:
                 rank = self.rank.get((left, right))
                 if rank is not None and born_left < rank < left_ends and born_right < rank <= right_ends:
                     return False
@@ -102,14 +106,14 @@ class MergeAutomaton:
         return True
 
     def _encode_word(self, word: str) -> tuple[bytes, str]:
-        signs = byte_signs()
-        text = "".join([signs[b] for b in word.encode("utf-8", "surrogatepass")])
+        text = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(byte_signs())
+        known, follows, longest = self.ids, self.follows, self.longest
         last, came = [None] * (len(text) + 1), [0] * (len(text) + 1)
         for end in range(1, len(text) + 1):
             tail = WORD_END if end == len(text) else ""
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - longest), end):
                 token = text[start:end] + tail
-                if token in self.ids and (start == 0 or last[start] and self.follows[last[start], token]):
+                if token in known and (start == 0 or last[start] and follows[last[start], token]):
                     last[end], came[end] = token, start
                     break
         tokens, end = [], len(text)
@@ -178,8 +182,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     def encode_batches(batches):
         automaton = _compiled(tokenizer_file, shipped)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
+            for low in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(low, TEXTS_AT_ONCE)
                 counts, ids_digest, text_digest, tokens = [], [], [], []
                 for text in part.column(1).to_pylist():
                     ids, decoded = automaton.encode_bytes(text or "")
@@ -187,12 +191,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
                     ids_digest.append(hashlib.sha256(ids).hexdigest())
                     text_digest.append(hashlib.sha256(decoded.encode()).hexdigest())
                     if keep_tokens:
-                        tokens.append(struct.unpack(f"<{len(ids) // 4}i", ids))
+                        tokens.append(ids)
                 out = [part.column(0), pa.array(counts, pa.int64()), pa.array(ids_digest, pa.string()),
                        pa.array(text_digest, pa.string())]
                 names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
                 if keep_tokens:
-                    out.append(pa.array(tokens, pa.list_(pa.int32())))
+                    bounds = np.concatenate([[0], np.cumsum(counts)])
+                    out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(tokens), "<i4"))))
                     names.append("token_ids")
                 yield pa.RecordBatch.from_arrays(out, names)
 

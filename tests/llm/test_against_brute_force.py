@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carrel.llm import tokenizer
 from carrel.llm.bytesets import SpanHasher
 from carrel.llm.lines import close_lines, pair_parity, parity_parts, repeated_lines, within_edits
 from carrel.llm.mixing import mix_sources
@@ -75,6 +76,15 @@ def test_merges_follow_their_order():
         assert automaton.words[word][1].split(" ") == parts
 
 
+def test_frequent_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(tokenizer, "MEMORY_ENTRIES", 8)
+    automaton = MergeAutomaton({s + end: i for i, (s, end) in enumerate((s, e) for s in "ab" for e in ("", WORD_END))}, [], {})
+    for n in range(1, 60):
+        assert automaton.words["a" * n + "b"][1] == "a " * n + "b" + WORD_END
+        assert len(automaton.words) <= 8
+    assert {"ab", "aab", "aaab", "aaaab"} <= set(automaton.words)
+
+
 def test_similar_documents(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(40)]
