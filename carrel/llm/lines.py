@@ -13,6 +13,9 @@ holds the parity of each pair of neighbouring bytes, of which an edit changes fo
 so of 4 * edits + 1 parts, one is the same in close lines.  Thus a common segment is split
 by what else stands in its lines, and only pairs whose bitmaps are close are compared.
 
+Most long lines are close to no other.  They are sorted out first: close lines share one of
+a few passages, picked by their content, or the words of their first or last half.
+
 From ``grow_from`` bytes on, the edits allowed grow with the length of the shorter
 line: by one there, and by one more each time the length doubles.  Then lines of
 ``near_words`` words or more are close, too, if one word was replaced, added or left
@@ -35,6 +38,7 @@ from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +51,10 @@ from carrel.sources.tables import load_table
 
 #: Length of the bitmaps that tell lines with a common segment apart.
 PARITY_BITS = 512
+#: Bytes of a passage by which long lines are sorted out before they make segments.
+PASSAGE = 20
+#: Lines that meet in one segment and are compared without splitting them by their bitmaps.
+FEW = 16
 
 
 def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,6 +126,58 @@ def growing_segment_keys(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarra
             yield own[numbers], keys
 
 
+def passage_keys(hasher: SpanHasher, offsets: np.ndarray, edits: int, near_bytes: int, grow_from: int | None):
+    """Yield (numbers of lines, keys): a few passages of each line, of which close lines share one.
+    Lines too short for that come with the key 0.  The lines follow each other by length.
+
+    Edits leave a stretch of the shorter line whole, at least its length divided by their
+    number plus one.  Of all passages that begin in a window, each line picks the one with the
+    smallest hash; where the window lies in that stretch, close lines pick the same.  A key
+    also tells roughly where the passage stands and how long the line is."""
+    length = np.diff(offsets)
+    shortest = length - allowed_edits(length, edits, grow_from)
+    steps = np.concatenate([low * 2.0 ** (np.arange(64) / 2) for low in (max(near_bytes, 1), grow_from) if low])
+    steps = np.unique(steps[(steps >= near_bytes) & (steps <= 2 * length.max(initial=0) + near_bytes)].astype(np.int64))
+    for nth, (step, reach) in enumerate(zip(steps[:-1], allowed_edits(steps, edits, grow_from))):
+        low, high = np.searchsorted(length, step), np.searchsorted(shortest, steps[nth + 1])
+        window = int(step // (reach + 1)) - PASSAGE + 1
+        if low >= high:
+            continue
+        if window < 8:
+            yield np.arange(low, high), np.zeros(high - low, np.uint64)
+            continue
+        least, size = hasher.passages(PASSAGE, offsets[low], offsets[high]), 1
+        while 2 * size <= window:
+            least, size = np.minimum(least[:-size], least[size:]), 2 * size
+        least = np.minimum(least[:len(least) - window + size], least[window - size:])
+        starts = offsets[low:high] - offsets[low]
+        fresh = np.ones(len(least), bool)
+        np.not_equal(least[1:], least[:-1], out=fresh[1:])
+        fresh[starts] = True
+        at = np.flatnonzero(fresh)
+        line = np.repeat(np.arange(high - low), np.diff(np.searchsorted(at, np.append(starts, len(least)))))
+        whole = at + window + PASSAGE - 1 <= starts[line] + length[low:high][line]
+        line, picked = line[whole], least[at[whole]]
+        place, size, grain = (picked & np.uint64(0xFFFFFFFF)).astype(np.int64) - starts[line], length[low:high][line], 16 * int(reach)
+        for later in (0, reach):
+            for longer in (0, reach):
+                where, long = (place + later) // grain, (size + longer) // grain
+                new = np.flatnonzero(((where != place // grain) | (later == 0)) & ((long != size // grain) | (longer == 0)))
+                keys = mix((picked[new] >> np.uint64(32)) + (where[new].astype(np.uint64) << np.uint64(32)))
+                yield low + line[new], mix(keys + long[new].astype(np.uint64) * np.uint64(64) + np.uint64(nth)) | np.uint64(1)
+
+
+def half_keys(words: SpanHasher, first: np.ndarray, last: np.ndarray, near_words: int):
+    """Yield (numbers of lines, keys): the words of the first and of the last half of each line.
+    Lines with one word replaced, added or left out share one."""
+    count = last - first
+    for fewer in (0, 1):
+        own = np.flatnonzero((count - fewer >= near_words) & ((fewer == 0) | (count % 2 == 0)))
+        half = (count[own] - fewer) // 2
+        for side, start in enumerate((first[own], last[own] - half)):
+            yield own, mix(words.spans(start, start + half) + half.astype(np.uint64) * np.uint64(2) + np.uint64(side)) | np.uint64(1)
+
+
 def pair_parity(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each line ``PARITY_BITS`` flags: whether pairs of neighbouring bytes with that hash
     stand in it an odd number of times.  An edit flips four flags at most."""
@@ -138,13 +198,13 @@ def parity_parts(flags: np.ndarray, edits: int) -> np.ndarray:
 
 
 def line_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-               near_words: int) -> tuple[SpanHasher, np.ndarray, np.ndarray, np.ndarray]:
+               near_words: int, hasher: SpanHasher | None = None) -> tuple[SpanHasher, np.ndarray, np.ndarray, np.ndarray]:
     """A hasher of word sequences; the numbers of the lines with ``near_words`` words or
     more, and where their words start and end in it."""
     first, last, _ = word_spans(data, offsets)
     low, high = np.searchsorted(first, starts), np.searchsorted(first, ends)
     own = np.flatnonzero(high - low >= near_words)
-    return SpanHasher.of_values(SpanHasher(data).spans(first, last)), own, low[own], high[own]
+    return SpanHasher.of_values((hasher or SpanHasher(data)).spans(first, last)), own, low[own], high[own]
 
 
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
@@ -180,9 +240,9 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
     return close & (np.abs(sizes[:, 0] - sizes[:, 1]) <= edits)
 
 
-@settled("line-classes")
-def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int | None = None, near_words: int = 8) -> DataFrame:
-    """Classes of different lines that are close: ``node`` (a line's hash), ``component``."""
+@settled("candidates")
+def lines_with_likeness(texts: DataFrame, edits: int, near_bytes: int, grow_from: int | None, near_words: int) -> DataFrame:
+    """The different lines (``line``, their hash, and ``body``) without most of those that no other is close to."""
 
     def lines_of(batches):
         for batch in batches:
@@ -193,20 +253,50 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int |
                 body = [data[a:b].tobytes() for a, b in zip(starts[long][first], ends[long][first])]
                 yield pa.RecordBatch.from_arrays([pa.array(lines.view(np.int64)), pa.array(body, pa.binary())], ["line", "body"])
 
+    def by_length(batch):
+        return batch.take(pa.array(np.argsort(pc.binary_length(batch.column(1)).to_numpy(), kind="stable")))
+
+    def keys_of(bodies):
+        for low, _, data, offsets in text_chunks(bodies, limit=1 << 18):
+            hasher = SpanHasher(data)
+            for own, keys in passage_keys(hasher, offsets, edits, near_bytes, grow_from):
+                yield low + own, keys
+            if grow_from is not None:
+                words, worded, first, last = line_words(data, offsets, offsets[:-1], offsets[1:], near_words, hasher)
+                for own, keys in half_keys(words, first, last, near_words):
+                    yield low + worded[own], keys
+
+    distinct = stage(texts.mapInArrow(lines_of, "line bigint, body binary").groupBy("line").agg(F.first("body").alias("body")), "distinct-lines")
+    marks = texts.sparkSession.sparkContext.broadcast(mark_frequent(distinct, lambda batch: (keys[keys != 0] for _, keys in keys_of(by_length(batch).column(1))), 2, bits=28))
+
+    def alike(batches):
+        for batch in map(by_length, batches):
+            found = np.zeros(batch.num_rows, bool)
+            for own, keys in keys_of(batch.column(1)):
+                found[own[(keys == 0) | marks.value.has(keys)]] = True
+            yield batch.filter(pa.array(found))
+
+    return distinct.mapInArrow(alike, "line bigint, body binary")
+
+
+@settled("line-classes")
+def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int | None = None, near_words: int = 8) -> DataFrame:
+    """Classes of different lines that are close: ``node`` (a line's hash), ``component``."""
+
     def keys_of(batch):
         """Keys of a batch of lines, and the row of each.  Odd keys are lines around a gap of several words."""
         for low, _, data, offsets in text_chunks(batch.column(1), limit=1 << 20):
             starts, ends, hasher = offsets[:-1], offsets[1:], SpanHasher(data)
             found = [(own, keys & ~np.uint64(1)) for own, keys in growing_segment_keys(hasher, starts, ends, edits, grow_from)]
             if grow_from is not None:
-                words, worded, first, last = line_words(data, offsets, starts, ends, near_words)
+                words, worded, first, last = line_words(data, offsets, starts, ends, near_words, hasher)
                 found += [(worded[own], keys | np.uint64(1)) for own, keys in gap_keys(words, first, last, near_words // 2)]
             if found:
                 yield low + np.concatenate([own for own, _ in found]), np.concatenate([keys for _, keys in found])
 
-    # Every different line makes its keys once.  Most keys belong to one line alone; so only their
-    # first bits are sent, and whole keys only where two lines may share them.
-    distinct = stage(texts.mapInArrow(lines_of, "line bigint, body binary").groupBy("line").agg(F.first("body").alias("body")), "distinct-lines")
+    # Most keys belong to one line alone; so only their first bits are sent, and whole keys only
+    # where two lines may share them.
+    distinct = lines_with_likeness(texts, edits, near_bytes, grow_from, near_words)
     marks = texts.sparkSession.sparkContext.broadcast(mark_frequent(distinct, lambda batch: (keys for _, keys in keys_of(batch)), 2))
 
     def shared_keys(batches):
@@ -227,6 +317,12 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int |
 
     def compare(batches):
         for batch in batches:
+            flags = [[np.packbits(pair_parity(data, offsets), axis=1) for _, _, data, offsets in text_chunks(batch.column(side), limit=1 << 18)]
+                     for side in (2, 3)]
+            if not flags[0]:
+                continue
+            flipped = np.bitwise_count(np.concatenate(flags[0]) ^ np.concatenate(flags[1])).sum(axis=1)
+            batch = batch.filter(pa.array(flipped <= 4 * batch.column(4).to_numpy()))
             pairs = sorted(zip(*(batch.column(i).to_pylist() for i in range(5))), key=lambda p: (p[4], len(p[3])))
             low = 0
             while low < len(pairs):
@@ -253,7 +349,8 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int |
     known = connected_components(links)
     apart = (met.select("key", "line").join(known.withColumnRenamed("node", "line"), "line", "left")
              .withColumn("component", F.coalesce("component", "line")).join(bodies.select("line", "size", "edits"), "line"))
-    several = apart.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other").select("key")
+    several = (apart.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("n"))
+               .where("one < other").select("key", "n"))
     if edits == 1 and grow_from is None:
         return connected_components(links.unionByName(_around_gaps(bodies, apart.join(several, "key").select("line").distinct())))
     apart = stage(apart.join(several, "key"), "apart")
@@ -273,8 +370,9 @@ def close_lines(texts: DataFrame, edits: int, near_bytes: int, grow_from: int |
 
     marked = stage(bodies.select("line", "body").join(apart.select("line").distinct(), "line")
                    .mapInArrow(bitmaps, "line bigint, parity array<bigint>, parts array<bigint>"), "bitmaps")
-    split = stage(apart.join(marked.select("line", F.explode("parts").alias("part")), "line")
-                  .select(F.xxhash64("key", "part").alias("key"), "line", "component", "size", "edits"), "split")
+    parts = marked.select("line", F.explode("parts").alias("part"))
+    split = stage(apart.where(F.col("n") > FEW).join(parts, "line").withColumn("key", F.xxhash64("key", "part")).drop("part")
+                  .unionByName(apart.where(F.col("n") <= FEW)).drop("n"), "split")
     several = split.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other").select("key")
     split = stage(split.join(several, "key").join(marked.select("line", "parity").dropDuplicates(["line"]), "line"), "split")
     reach = F.least("a.edits", "b.edits")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from carrel.llm import tokenizer
 from carrel.llm.bytesets import SpanHasher
-from carrel.llm.lines import close_lines, pair_parity, parity_parts, repeated_lines, within_edits
+from carrel.llm.lines import (allowed_edits, close_lines, lines_with_likeness, pair_parity, parity_parts, passage_keys, repeated_lines,
+                              within_edits)
 from carrel.llm.mixing import mix_sources
 from carrel.llm.neighbours import nearest_neighbours
 from carrel.llm.ppm import score_texts
@@ -287,3 +288,30 @@ def test_close_lines_share_a_part_of_their_bitmaps():
         assert ((flags[::2] != flags[1::2]).sum(axis=1) <= 4 * edits).all()
         parts = parity_parts(flags, edits)
         assert (parts[::2] == parts[1::2]).any(axis=1).all()
+
+
+def test_close_long_lines_share_a_passage():
+    rng, signs = random.Random(11), "abcdefgh "
+    for size in (90, 119, 121, 170, 239, 243, 480, 700, 960, 1500):
+        for _ in range(30):
+            line = "".join(rng.choice(signs) for _ in range(size))
+            edits = int(allowed_edits(np.array([size]), 1, 60)[0])
+            pair = sorted([line, edited(line, edits, signs, rng)], key=len)
+            if edits > allowed_edits(np.array([len(pair[0])]), 1, 60)[0]:
+                continue
+            offsets = np.cumsum([0, *map(len, pair)])
+            found = [set(), set()]
+            for own, keys in passage_keys(SpanHasher(np.frombuffer("".join(pair).encode(), np.uint8)), offsets, 1, 30, 60):
+                for nth, key in zip(own.tolist(), keys.tolist()):
+                    found[nth].add(key)
+            assert found[0] & found[1]
+
+
+def test_lines_unlike_all_others_are_sorted_out(spark):
+    rng = random.Random(12)
+    words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    alone, typo, other_word = [words(40) for _ in range(200)], words(40), words(40)
+    pairs = [typo, [*typo[:39], typo[39][:-1] + "x"], other_word, [*other_word[:20], "x" * 30, *other_word[21:]]]
+    texts = spark.createDataFrame([(" ".join(line),) for line in alone + pairs], "text string")
+    found = {r.body.decode() for r in lines_with_likeness(texts, 1, 30, 60, 8).collect()}
+    assert found == {" ".join(line) for line in pairs}
